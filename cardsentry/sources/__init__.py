@@ -1,0 +1 @@
+"""Sources: raw Parquet tables, delimited text feeds, workbooks and folder listings."""

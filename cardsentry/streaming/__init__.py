@@ -1,0 +1 @@
+"""Streaming: the daily jobs driven by Structured Streaming over delivered dates."""
