@@ -4,7 +4,6 @@ from cardsentry.functions.columns import (
     batch_date_of,
     date_literal,
     epoch_micros,
-    epoch_seconds,
     feed_of,
     full_name,
     hour_start,
@@ -22,7 +21,6 @@ __all__ = [
     "batch_date_of",
     "date_literal",
     "epoch_micros",
-    "epoch_seconds",
     "feed_of",
     "full_name",
     "hour_start",

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from cardsentry.schemas import AMOUNT_TYPE, FEED_EXTENSIONS
 
-EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-
 # A feed file name: FEED_DDMMYYYY.EXT or FEED_DDMMYYYY_N.EXT.
 FEED_FILE_PATTERN = r"^(transactions|terminals|passport_blacklist)_([0-9]{8})(_[0-9]+)?\.(txt|xlsx)$"
 # The business date inside any file name of a feed table.
@@ -38,8 +36,7 @@ def date_from_ddmmyyyy(text: str | Column) -> Column:
 
 def batch_date_of(file_name: str | Column = "file_name") -> Column:
     """The business date written in a feed file name."""
-    digits = F.regexp_extract(col_of(file_name), BATCH_DATE_PATTERN, 1)
-    return date_from_ddmmyyyy(F.when(digits != "", digits))
+    return date_from_ddmmyyyy(F.regexp_extract(col_of(file_name), BATCH_DATE_PATTERN, 1))
 
 
 def feed_of(file_name: str | Column = "file_name") -> Column:
@@ -104,20 +101,29 @@ def date_literal(value: dt.date) -> Column:
     return F.lit(value.strftime("%Y-%m-%d")).cast("date")
 
 
-def hour_start(ts: str | Column) -> Column:
-    """Truncate a ``timestamp_ntz`` to its clock hour, independent of time zone."""
-    epoch = F.expr(EPOCH_NTZ)
-    return F.timestamp_add("HOUR", F.timestamp_diff("HOUR", epoch, col_of(ts)), epoch)
+def _seconds_in_minute(ts: Column) -> Column:
+    """Seconds within the minute, fraction included (``decimal(8,6)``)."""
+    return F.extract(F.lit("SECOND"), ts)
 
 
-def epoch_seconds(ts: str | Column) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("SECOND", F.expr(EPOCH_NTZ), col_of(ts))
+def hour_start(ts: str | Column) -> Column:
+    """Truncate a ``timestamp_ntz`` to its clock hour.
+
+    Subtracts the minutes and seconds as an interval, which is plain
+    wall-clock arithmetic on ``timestamp_ntz`` and never consults the
+    session time zone.
+    """
+    t = col_of(ts)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), _seconds_in_minute(t))
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a ``timestamp_ntz``."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), col_of(ts))
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, by its wall-clock fields."""
+    t = col_of(ts)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds_of_day = F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    micros_in_minute = (_seconds_in_minute(t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + seconds_of_day * 1_000_000 + micros_in_minute
 
 
 def minus_one_second(ts: str | Column) -> Column:

@@ -5,7 +5,8 @@ takes one aggregation per id with map-side partial aggregation: the minimum
 of ``(batch_date, values)`` gives the earliest batch and its smallest value
 set, the maximum of ``(-batch_day, values)`` the same batch's largest value
 set.  The id is consistent in its earliest batch exactly when both agree, so
-no window, sort or join back is needed.
+no window or join back is needed.  (Spark runs this aggregation sort-based,
+since its buffers hold text; it still combines copies before the shuffle.)
 """
 
 from __future__ import annotations
@@ -48,7 +49,11 @@ def transaction_versions(staged: DataFrame) -> DataFrame:
 
 def load_transactions(staged: DataFrame) -> DataFrame:
     """The transaction fact: one row per id from its earliest batch, conflicting ids left out."""
-    versions = transaction_versions(staged)
+    return loaded_from_versions(transaction_versions(staged))
+
+
+def loaded_from_versions(versions: DataFrame) -> DataFrame:
+    """Fact rows from :func:`transaction_versions`: the ids that do not conflict."""
     return versions.where(~F.col("conflict")).select(
         F.col("transaction_id").alias("trans_id"),
         F.col("v.transaction_date").alias("trans_date"),
@@ -69,8 +74,13 @@ def load_new_transactions(batch_staged: DataFrame, fact: DataFrame) -> DataFrame
 
 def transaction_conflicts(staged: DataFrame) -> DataFrame:
     """Ids whose rows in their earliest batch disagree, with that batch."""
+    return conflicts_from_versions(transaction_versions(staged))
+
+
+def conflicts_from_versions(versions: DataFrame) -> DataFrame:
+    """Conflicting ids and their earliest batch, from :func:`transaction_versions`."""
     return (
-        transaction_versions(staged)
+        versions
         .where("conflict")
         .select("transaction_id", F.col("first_batch").alias("batch_date"))
     )

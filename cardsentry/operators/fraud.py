@@ -63,9 +63,15 @@ def document_rule_hits(
 
     ``identities`` is :func:`cardsentry.operators.owners.owner_identities`
     with a listing.  The fact is joined once; each joined row yields one hit
-    per rule it breaks.
+    per rule it breaks.  An identity column ``__done_<rule>`` set to true
+    skips that rule for the identity (its pair is already reported).
     """
     conds = _document_conditions()
+    flags = set(identities.columns)
+    for r in rules:
+        done = f"__done_{r}"
+        if done in flags:
+            conds[r] = conds[r] & ~F.col(done)
     labels = F.array_compact(F.array(*[F.when(conds[r], F.lit(r)) for r in rules]))
     joined = fact.select("trans_id", "trans_date", "card_num").join(identities, "card_num")
     any_rule = reduce(lambda a, b: a | b, [F.coalesce(conds[r], F.lit(False)) for r in rules])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from cardsentry.functions.columns import batch_date_of, date_literal
+from cardsentry.functions.columns import date_literal
 from cardsentry.operators.batches import batch_completeness, scan_dated_batch
 from cardsentry.operators.facts import (
     blacklist_listing,
@@ -34,14 +34,14 @@ from cardsentry.operators.facts import (
     transaction_rejects,
 )
 from cardsentry.operators.fraud import new_report_rows, terminal_cities
-from cardsentry.operators.owners import owner_chains
+from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.scd2 import apply_snapshot, empty_history
 from cardsentry.operators.staging import (
     stage_blacklist,
     stage_terminal_snapshots,
     typed_transactions,
 )
-from cardsentry.plans.evaluation import all_rule_hits
+from cardsentry.plans.evaluation import rule_hits
 from cardsentry.schemas import (
     ACCOUNTS,
     AUDIT,
@@ -199,27 +199,32 @@ class Warehouse:
         return sorted(r["batch_date"] for r in rows)
 
 
-def _files_of(listing: DataFrame, batch_date: dt.date) -> DataFrame:
-    return (
+def delivered_files(listing: DataFrame, batch_date: dt.date) -> dict[str, list[str]]:
+    """The non-empty feed files of one date, by feed (a handful of names per day)."""
+    rows = (
         scan_dated_batch(listing)
         .where((F.col("batch_date") == date_literal(batch_date)) & (F.col("size_bytes") > 0))
-        .select("file_name", "feed", "batch_date")
+        .select("file_name", "feed")
+        .collect()
     )
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["feed"], []).append(r["file_name"])
+    return out
 
 
-def _feed_rows(feed: DataFrame, files: DataFrame, feed_name: str) -> DataFrame:
-    names = files.where(F.col("feed") == feed_name).select("file_name")
-    return feed.join(F.broadcast(names), "file_name", "left_semi")
+def _feed_rows(feed: DataFrame, names: list[str]) -> DataFrame:
+    """Rows of the named files; the name list reaches the scan as a pushed-down IN filter."""
+    return feed.where(F.col("file_name").isin(names))
 
 
 def is_complete(listing: DataFrame, batch_date: dt.date) -> bool:
-    rows = (
-        batch_completeness(listing)
-        .where(F.col("batch_date") == date_literal(batch_date))
-        .select("complete")
-        .collect()
-    )
-    return bool(rows) and bool(rows[0]["complete"])
+    """All three feeds have a non-empty file for the date."""
+    return _complete(delivered_files(listing, batch_date))
+
+
+def _complete(files: dict[str, list[str]]) -> bool:
+    return all(files.get(feed) for feed in (FEED_TRANSACTIONS, FEED_TERMINALS, FEED_BLACKLIST))
 
 
 def daily_batch_run(
@@ -239,11 +244,13 @@ def daily_batch_run(
     """
     empty = spark.createDataFrame([], REPORT)
     ledger = warehouse.ledger_dates() if committed_dates is None else committed_dates
-    if batch_date in ledger or not is_complete(feeds.feed_files, batch_date):
+    if batch_date in ledger:
+        return empty
+    files = delivered_files(feeds.feed_files, batch_date)
+    if not _complete(files):
         return empty
     committed = [d for d in ledger if d < batch_date]
     run_id = uuid.uuid4().hex
-    files = _files_of(feeds.feed_files, batch_date)
     audit: list[tuple] = []
 
     def load_master() -> None:
@@ -261,15 +268,15 @@ def daily_batch_run(
     def stage() -> None:
         run_together(
             lambda: warehouse.write(
-                typed_transactions(_feed_rows(feeds.txn_feed, files, FEED_TRANSACTIONS)).drop("batch_date"),
+                typed_transactions(_feed_rows(feeds.txn_feed, files[FEED_TRANSACTIONS])).drop("batch_date"),
                 "stg_transactions", batch_date,
             ),
             lambda: warehouse.write(
-                stage_terminal_snapshots(_feed_rows(feeds.terminal_snapshots, files, FEED_TERMINALS)),
+                stage_terminal_snapshots(_feed_rows(feeds.terminal_snapshots, files[FEED_TERMINALS])),
                 "stg_terminals", batch_date,
             ),
             lambda: warehouse.write(
-                stage_blacklist(_feed_rows(feeds.blacklist_feed, files, FEED_BLACKLIST)),
+                stage_blacklist(_feed_rows(feeds.blacklist_feed, files[FEED_BLACKLIST])),
                 "stg_passport_blacklist", batch_date,
             ),
         )
@@ -306,8 +313,9 @@ def daily_batch_run(
             warehouse.read_master("cards"), warehouse.read_master("accounts"),
             warehouse.read_master("card_holders"),
         )
-        hits = all_rule_hits(fact, chains, listing, terminal_cities(history))
         prior = warehouse.read("rep_fraud", committed)
+        identities = owner_identities(chains, listing)
+        hits = rule_hits(fact, identities, terminal_cities(history), reported=prior)
         rows = new_report_rows(hits, prior, batch_date + dt.timedelta(days=1))
         warehouse.write(rows, "rep_fraud", batch_date)
 
@@ -342,22 +350,25 @@ def _write_audit(spark, warehouse: Warehouse, batch_date: dt.date, run_id: str,
     df.write.mode("overwrite").parquet(f"{warehouse.path('metadata', batch_date)}/run_id={run_id}")
 
 
-def _write_ledger(spark, feeds: RawTables, warehouse: Warehouse, files: DataFrame, batch_date: dt.date) -> None:
+def _write_ledger(
+    spark, feeds: RawTables, warehouse: Warehouse, files: dict[str, list[str]], batch_date: dt.date
+) -> None:
+    names = [n for ns in files.values() for n in ns]
     counts = (
-        feeds.txn_feed.select("file_name")
-        .unionByName(feeds.terminal_snapshots.select("file_name"))
-        .unionByName(feeds.blacklist_feed.select("file_name"))
-        .where(batch_date_of("file_name") == date_literal(batch_date))
+        _feed_rows(feeds.txn_feed, names).select("file_name")
+        .unionByName(_feed_rows(feeds.terminal_snapshots, names).select("file_name"))
+        .unionByName(_feed_rows(feeds.blacklist_feed, names).select("file_name"))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    ledger = (
-        files.join(counts, "file_name", "left")
-        .select(
-            "file_name", "feed",
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-            F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("ingested_at"),
-        )
+    listed = spark.createDataFrame(
+        [(n, feed) for feed, ns in files.items() for n in ns], "file_name string, feed string"
+    )
+    ledger = listed.join(counts, "file_name", "left").select(
+        "file_name",
+        "feed",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("ingested_at"),
     )
     warehouse.write(ledger, "ingest_ledger", batch_date)
 

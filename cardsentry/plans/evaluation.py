@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsentry.operators.fraud import (
+    DOCUMENT_RULES,
     attach_identity,
     document_rule_hits,
     fraud_multi_city,
@@ -13,7 +15,7 @@ from cardsentry.operators.fraud import (
 )
 from cardsentry.operators.owners import owner_identities
 from cardsentry.operators.probing import probing_chains, probing_hit_transactions
-from cardsentry.schemas import RULE_AMOUNT_PROBING
+from cardsentry.schemas import RULE_AMOUNT_PROBING, RULE_MULTI_CITY, RULES
 
 
 def all_rule_hits(
@@ -24,10 +26,73 @@ def all_rule_hits(
     ``chains`` are the ownership chains, ``listing`` the passport listing
     dates and ``cities`` the (terminal, city) pairs of the history.
     """
-    identities = owner_identities(chains, listing)
-    documents = document_rule_hits(fact, identities)
-    multi_city = fraud_multi_city(fact, multi_city_hours(fact, cities), identities)
+    return rule_hits(fact, owner_identities(chains, listing), cities)
+
+
+def rule_hits(
+    fact: DataFrame,
+    identities: DataFrame,
+    cities: DataFrame,
+    reported: DataFrame | None = None,
+) -> DataFrame:
+    """Hits of every rule from the fact, the owner identities and the terminal cities.
+
+    The fact feeds six branches (one per rule side); pass a stored table, not
+    a long derivation, so that it is read rather than recomputed per branch.
+
+    With ``reported`` (rows with ``passport`` and ``event_type``), pairs
+    already in the report are skipped early: an identity drops out of a
+    rule once its passport is reported for it, and a card's transactions
+    drop out of a rule once none of the card's identities is left.  Every
+    rule is decided per card, so the hits of pairs not yet reported stay
+    exactly the same.
+    """
+    if reported is not None:
+        identities = _with_reported_flags(identities, reported)
+    documents = document_rule_hits(
+        _for_rules(fact, identities, DOCUMENT_RULES), _open_for(identities, DOCUMENT_RULES)
+    )
+    mc_ids = _open_for(identities, (RULE_MULTI_CITY,))
+    mc_fact = _for_rules(fact, identities, (RULE_MULTI_CITY,))
+    multi_city = fraud_multi_city(mc_fact, multi_city_hours(mc_fact, cities), mc_ids)
+    pr_fact = _for_rules(fact, identities, (RULE_AMOUNT_PROBING,))
     probing = attach_identity(
-        probing_hit_transactions(fact, probing_chains(fact)), identities, RULE_AMOUNT_PROBING
+        probing_hit_transactions(pr_fact, probing_chains(pr_fact)),
+        _open_for(identities, (RULE_AMOUNT_PROBING,)),
+        RULE_AMOUNT_PROBING,
     )
     return union_hits([documents, multi_city, probing])
+
+
+def _done(rule: str) -> str:
+    return f"__done_{rule}"
+
+
+def _with_reported_flags(identities: DataFrame, reported: DataFrame) -> DataFrame:
+    per_passport = reported.groupBy("passport").agg(
+        *[F.max(F.col("event_type") == r).alias(_done(r)) for r in RULES]
+    )
+    joined = identities.join(
+        per_passport, identities["passport_num"].eqNullSafe(per_passport["passport"]), "left"
+    ).drop("passport")
+    return joined.select(
+        *identities.columns, *[F.coalesce(F.col(_done(r)), F.lit(False)).alias(_done(r)) for r in RULES]
+    )
+
+
+def _open_for(identities: DataFrame, rules: tuple[str, ...]) -> DataFrame:
+    """Identities with at least one of ``rules`` not reported yet (all, without flags)."""
+    if _done(rules[0]) not in identities.columns:
+        return identities
+    still_open = F.lit(False)
+    for r in rules:
+        still_open = still_open | ~F.col(_done(r))
+    return identities.where(still_open)
+
+
+def _for_rules(fact: DataFrame, identities: DataFrame, rules: tuple[str, ...]) -> DataFrame:
+    """The fact rows of cards that still have an identity open for one of ``rules``."""
+    if _done(rules[0]) not in identities.columns:
+        return fact
+    cards = _open_for(identities, rules).select("card_num").distinct()
+    return fact.join(cards, "card_num", "left_semi")

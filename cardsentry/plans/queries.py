@@ -28,7 +28,7 @@ from cardsentry.operators.staging import stage_terminal_snapshots as _stage_term
 from cardsentry.operators.staging import stage_transactions as _stage_transactions
 from cardsentry.operators.staging import typed_transactions
 from cardsentry.plans import daily
-from cardsentry.plans.evaluation import all_rule_hits
+from cardsentry.plans.evaluation import rule_hits
 from cardsentry.plans.history import build_terminal_history
 from cardsentry.schemas import (
     FACT_BLACKLIST,
@@ -73,11 +73,27 @@ def _identities(t: RawTables) -> DataFrame:
     return owner_identities(_chains_of(t), listing)
 
 
-def _hits(t: RawTables) -> DataFrame:
-    listing = facts.blacklist_listing(_stage_blacklist(t.blacklist_feed))
-    return all_rule_hits(
-        loaded_transactions(t), _chains_of(t), listing, fraud.terminal_cities(t.terminal_snapshots)
-    )
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and read it back.
+
+    Used where one derived table feeds several branches of a plan: the
+    branches then scan the stored columns instead of each recomputing the
+    derivation, and the lineage is cut.
+    """
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_fact(spark: SparkSession, t: RawTables) -> DataFrame:
+    return stored(spark, loaded_transactions(t), "dwh_fact_transactions")
+
+
+def _hits(t: RawTables, spark: SparkSession | None = None) -> DataFrame:
+    spark = spark or t.txn_feed.sparkSession
+    fact = stored_fact(spark, t)
+    identities = stored(spark, _identities(t), "owner_identities")
+    return rule_hits(fact, identities, fraud.terminal_cities(t.terminal_snapshots))
 
 
 def _complete_dates_list(t: RawTables) -> list[dt.date]:
@@ -200,11 +216,16 @@ def load_master_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_new_transactions(spark: SparkSession, staged: DataFrame, fact_path: str) -> DataFrame:
-    """Append ids not yet in the fact at ``fact_path``; conflicting ids go to a rejects table."""
+    """Append ids not yet in the fact at ``fact_path``; conflicting ids go to a rejects table.
+
+    The per-id decision is aggregated once and stored, and both the fact rows
+    and the conflicts are read from it.
+    """
+    versions = stored(spark, facts.transaction_versions(staged), "transaction_versions")
     existing = _read_or_empty(spark, fact_path, FACT_TRANSACTIONS)
-    new = facts.load_transactions(staged).join(existing.select("trans_id"), "trans_id", "left_anti")
+    new = facts.loaded_from_versions(versions).join(existing.select("trans_id"), "trans_id", "left_anti")
     new.write.mode("append").partitionBy("batch_date").parquet(fact_path)
-    facts.transaction_conflicts(staged).write.mode("overwrite").parquet(f"{fact_path}_conflicts")
+    facts.conflicts_from_versions(versions).write.mode("overwrite").parquet(f"{fact_path}_conflicts")
     return spark.read.schema(FACT_TRANSACTIONS).parquet(fact_path)
 
 
@@ -278,20 +299,20 @@ def multi_city_hours(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_multi_city(spark: SparkSession, folder: str) -> DataFrame:
     """Every transaction of a card in a clock hour with more than one city."""
     t = raw(spark, folder)
-    fact = loaded_transactions(t)
+    fact = stored_fact(spark, t)
     hours = fraud.multi_city_hours(fact, fraud.terminal_cities(t.terminal_snapshots))
     return fraud.fraud_multi_city(fact, hours, _identities(t))
 
 
 def probing_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Rejections followed within 20 minutes by three or more smaller attempts, no early success."""
-    return _chains(loaded_transactions(raw(spark, folder)))
+    return _chains(stored_fact(spark, raw(spark, folder)))
 
 
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Successes that end an amount-probing sequence."""
     t = raw(spark, folder)
-    fact = loaded_transactions(t)
+    fact = stored_fact(spark, t)
     hit_tx = probing_hit_transactions(fact, _chains(fact))
     return fraud.attach_identity(hit_tx, _identities(t), RULE_AMOUNT_PROBING)
 
@@ -305,7 +326,7 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report from one evaluation over all data, appended to an empty report."""
     t = raw(spark, folder)
     path = f"{new_work_dir(spark, 'fraud_report')}/rep_fraud"
-    hits = _hits(t)
+    hits = stored(spark, _hits(t), "fraud_hits")
     for _ in range(2):
         existing = _read_or_empty(spark, path, REPORT)
         fraud.new_report_rows(hits, existing, REPORT_DT).write.mode("append").parquet(path)

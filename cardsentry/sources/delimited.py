@@ -24,6 +24,8 @@ TRANSACTION_COLUMNS = (
     "terminal",
 )
 MAX_FIELDS = 64
+# No text means NULL; an unquoted empty field is NULL and a quoted one ("") is empty text.
+NO_NULL_TEXT = "\u0000"
 
 
 def read_delimited(
@@ -43,6 +45,8 @@ def read_delimited(
         .option("header", False)
         .option("sep", sep)
         .option("encoding", "UTF-8")
+        .option("nullValue", NO_NULL_TEXT)
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )

@@ -15,11 +15,13 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,6 +108,8 @@ def _parse(batches: Iterator[pd.DataFrame], columns: tuple[str, ...]) -> Iterato
 def read_workbooks(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]) -> DataFrame:
     """The first sheet of every workbook as text columns ``columns`` plus ``file_name``."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "file_name")])
+    # Ship the parser with the task, so executors need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     files = spark.read.format("binaryFile").load(paths).select("path", "content")
     return files.mapInPandas(lambda it: _parse(it, columns), schema)
 
