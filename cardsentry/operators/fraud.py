@@ -23,6 +23,7 @@ from cardsentry.schemas import (
     RULE_BLACKLISTED_PASSPORT,
     RULE_EXPIRED_ACCOUNT,
     RULE_EXPIRED_PASSPORT,
+    RULE_LABELS_RU,
     RULE_MULTI_CITY,
 )
 
@@ -195,3 +196,15 @@ def new_report_rows(
             "left_anti",
         )
     return rows.select(*REPORT_COLUMNS)
+
+
+def labelled_report(report: DataFrame) -> DataFrame:
+    """The report with each rule's original Russian label in ``event_type``.
+
+    The labels are the ones the bank's analysts read in the report; a rule
+    name without a label is kept as it is.
+    """
+    labels = F.create_map(*[F.lit(x) for pair in RULE_LABELS_RU.items() for x in pair])
+    return report.withColumn(
+        "event_type", F.coalesce(F.element_at(labels, F.col("event_type")), F.col("event_type"))
+    ).select(*REPORT_COLUMNS)

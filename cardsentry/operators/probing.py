@@ -38,19 +38,15 @@ def _two_buckets(df: DataFrame) -> DataFrame:
     return df.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
 
 
-def probing_chains(
-    fact: DataFrame, window_minutes: int = WINDOW_MINUTES, min_followers: int = MIN_FOLLOWERS
-) -> DataFrame:
-    """Qualifying probing chains per card and anchor time.
+def probing_pairs(fact: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Every (anchor, follower) pair of the rule, one row each.
 
     An anchor is a transaction whose result is exactly ``REJECT``.  Its
     followers are the card's other transactions from the anchor's time to
     ``window_minutes`` later, both ends included, with an amount strictly
-    below the anchor's.  Followers of all anchors of one card at one time are
-    pooled, duplicates kept, and ordered by time then id.  A chain qualifies
-    with at least ``min_followers`` followers and no ``SUCCESS`` before its
-    last position; because pooled copies of the last follower stand before
-    it, a success counts against the chain unless it is that one copy.
+    below the anchor's.  Rows carry the card, the anchor's time as
+    ``start_time``, the anchor's id and the follower's id, time, amount and
+    result.
     """
     window_us = window_minutes * 60 * 1_000_000
     tx = _bucketed(fact, window_us)
@@ -71,7 +67,7 @@ def probing_chains(
         F.col("trans_date").alias("f_ts"),
         F.col("t").alias("f_t"),
         F.col("amt").alias("f_amt"),
-        (F.col("oper_result") == RESULT_SUCCESS).alias("f_success"),
+        F.col("oper_result").alias("f_result"),
     )
     cond = (
         (anchors["card_num"] == followers["card_num"])
@@ -81,9 +77,26 @@ def probing_chains(
         & (followers["f_amt"] < anchors["a_amt"])
         & (followers["f_id"] != anchors["a_id"])
     )
-    pairs = anchors.join(followers, cond).select(
-        anchors["card_num"], "start_time", "f_ts", "f_id",
-        F.coalesce(F.col("f_success"), F.lit(False)).alias("f_success"),
+    return anchors.join(followers, cond).select(
+        anchors["card_num"], "start_time", "a_id", "f_id", "f_ts", "f_amt", "f_result",
+    )
+
+
+def probing_chains(
+    fact: DataFrame, window_minutes: int = WINDOW_MINUTES, min_followers: int = MIN_FOLLOWERS
+) -> DataFrame:
+    """Qualifying probing chains per card and anchor time.
+
+    Followers (see :func:`probing_pairs`) of all anchors of one card at one
+    time are pooled, duplicates kept, and ordered by time then id.  A chain
+    qualifies with at least ``min_followers`` followers and no ``SUCCESS``
+    before its last position; because pooled copies of the last follower
+    stand before it, a success counts against the chain unless it is that
+    one copy.
+    """
+    pairs = probing_pairs(fact, window_minutes).select(
+        "card_num", "start_time", "f_ts", "f_id",
+        F.coalesce(F.col("f_result") == RESULT_SUCCESS, F.lit(False)).alias("f_success"),
     )
     chains = pairs.groupBy("card_num", "start_time").agg(
         F.count(F.lit(1)).alias("chain_len"),
@@ -96,6 +109,30 @@ def probing_chains(
     )
 
 
+def probing_chain_members(
+    fact: DataFrame, window_minutes: int = WINDOW_MINUTES, min_followers: int = MIN_FOLLOWERS
+) -> DataFrame:
+    """The followers of every qualifying chain, one row per (anchor, follower) pair.
+
+    Lets an analyst see which attempts made a chain qualify: the chain's
+    card, start time and length, the anchor that reached the follower, and
+    the follower's id, time, amount and result.  Joined on the chain key,
+    so no chain is gathered into one row or task.
+    """
+    pairs = probing_pairs(fact, window_minutes)
+    chains = probing_chains(fact, window_minutes, min_followers)
+    return pairs.join(chains, ["card_num", "start_time"]).select(
+        "card_num",
+        "start_time",
+        "chain_len",
+        F.col("a_id").alias("anchor_id"),
+        F.col("f_id").alias("trans_id"),
+        F.col("f_ts").alias("trans_date"),
+        F.col("f_amt").alias("amt"),
+        F.col("f_result").alias("oper_result"),
+    )
+
+
 def probing_hit_transactions(
     fact: DataFrame, chains: DataFrame, window_minutes: int = WINDOW_MINUTES
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from cardsentry.operators.batches import complete_dates
 from cardsentry.operators.batches import scan_dated_batch as _scan
 from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.owners import transaction_owners as _owners
+from cardsentry.operators.probing import probing_chain_members as _chain_members
 from cardsentry.operators.probing import probing_chains as _chains
 from cardsentry.operators.probing import probing_hit_transactions
 from cardsentry.operators.staging import stage_blacklist as _stage_blacklist
@@ -309,6 +310,11 @@ def probing_chains(spark: SparkSession, folder: str) -> DataFrame:
     return _chains(stored_fact(spark, raw(spark, folder)))
 
 
+def probing_chain_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The followers of every qualifying probing chain, to review why a success was flagged."""
+    return _chain_members(stored_fact(spark, raw(spark, folder)))
+
+
 def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Successes that end an amount-probing sequence."""
     t = raw(spark, folder)
@@ -333,6 +339,11 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT).parquet(path).select(*REPORT_COLUMNS)
 
 
+def fraud_report_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud report with the rules' original Russian labels, as the bank's analysts read it."""
+    return fraud.labelled_report(fraud_report(spark, folder))
+
+
 def fraud_hits_by_rule_day(spark: SparkSession, folder: str) -> DataFrame:
     """Hits and affected passports per rule and day."""
     return analytics.fraud_hits_by_rule_day(_hits(raw(spark, folder)))

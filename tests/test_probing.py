@@ -9,7 +9,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cardsentry.operators.probing import probing_chains, probing_hit_transactions
+from cardsentry.operators.probing import (
+    probing_chain_members,
+    probing_chains,
+    probing_hit_transactions,
+)
 from cardsentry.schemas import FACT_TRANSACTIONS
 
 BASE = dt.datetime(2021, 3, 1, 10, 0, 0)
@@ -140,3 +144,45 @@ def test_window_end_inclusive_for_followers(spark, minutes):
     ]
     chains, _ = _spark_result(spark, rows)
     assert chains[("c2", 0)] == 3
+
+
+def brute_force_members(rows):
+    """(card, start, anchor, follower) for every pair of every qualifying chain."""
+    chains, _ = brute_force(rows)
+    out = []
+    for (card, t) in chains:
+        mine = [r for r in rows if r[1] == card]
+        for a in mine:
+            if a[4] != "REJECT" or a[2] != t:
+                continue
+            for f in mine:
+                if f[0] != a[0] and t <= f[2] <= t + WINDOW and decimal.Decimal(f[3]) < decimal.Decimal(a[3]):
+                    out.append((card, t, chains[(card, t)], a[0], f[0], f[4]))
+    return sorted(out, key=repr)
+
+
+def _spark_members(spark, rows):
+    got = probing_chain_members(_fact(spark, rows)).collect()
+    return sorted(
+        [
+            (r["card_num"], int((r["start_time"] - BASE).total_seconds()), r["chain_len"],
+             r["anchor_id"], r["trans_id"], r["oper_result"])
+            for r in got
+        ],
+        key=repr,
+    )
+
+
+def test_chain_members_hand_made(spark):
+    # Case "i" pools two anchors at minute 0; only qualifying chains list members.
+    rows = [r for name, spec, _ in CASES for r in _case(spec, name)]
+    got = _spark_members(spark, rows)
+    assert got == brute_force_members(rows)
+    assert {g[0] for g in got} == {"a", "c", "d", "f", "j"}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events)
+def test_chain_members_match_brute_force(spark, evs):
+    rows = [(f"t{i:03d}", card, s, amt, res) for i, (card, s, amt, res) in enumerate(evs)]
+    assert _spark_members(spark, rows) == brute_force_members(rows)
