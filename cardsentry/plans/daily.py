@@ -314,7 +314,12 @@ def daily_batch_run(
             warehouse.read_master("card_holders"),
         )
         prior = warehouse.read("rep_fraud", committed)
-        identities = owner_identities(chains, listing)
+        # The identities feed every rule branch; they are dimension-sized, so
+        # they are written once per date and read back rather than re-derived
+        # from the master data in each branch.
+        identities_path = warehouse.path("work_owner_identities", batch_date)
+        owner_identities(chains, listing).write.mode("overwrite").parquet(identities_path)
+        identities = spark.read.parquet(identities_path)
         hits = rule_hits(fact, identities, terminal_cities(history), reported=prior)
         rows = new_report_rows(hits, prior, batch_date + dt.timedelta(days=1))
         warehouse.write(rows, "rep_fraud", batch_date)
