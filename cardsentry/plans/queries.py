@@ -9,6 +9,7 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,7 @@ DAILY_RUN_DATE = dt.date(2021, 3, 5)
 REPORT_DT = dt.datetime(2021, 3, 11, 0, 0, 0)
 POINT_IN_TIME = dt.datetime(2021, 3, 5, 12, 0, 0)
 BLACKLIST_AS_OF = dt.date(2021, 3, 5)
+HITS_AS_OF = dt.date(2021, 3, 5)
 EXPIRING_AS_OF = dt.date(2021, 3, 1)
 EXPIRING_HORIZON_DAYS = 30
 TOP_K = 20
@@ -339,6 +341,40 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REPORT).parquet(path).select(*REPORT_COLUMNS)
 
 
+def delivered_through(t: RawTables, through: dt.date) -> RawTables:
+    """The raw inputs as known after the daily runs up to ``through``.
+
+    The three feeds are cut to the files of complete business dates up to
+    and including ``through``; master data stays whole.  The file names
+    come from the delivery listing (a few files per date), so the cut is a
+    plain ``IN`` filter that reaches the feed scans.
+    """
+    kept = complete_dates(t.feed_files).where(F.col("batch_date") <= date_literal(through))
+    names = sorted(
+        r["file_name"]
+        for r in _scan(t.feed_files).join(kept, "batch_date", "left_semi").select("file_name").collect()
+    )
+
+    def cut(feed: DataFrame) -> DataFrame:
+        return feed.where(F.col("file_name").isin(names))
+
+    return dataclasses.replace(
+        t,
+        txn_feed=cut(t.txn_feed),
+        terminal_snapshots=cut(t.terminal_snapshots),
+        blacklist_feed=cut(t.blacklist_feed),
+    )
+
+
+def rule_hits_as_of(spark: SparkSession, folder: str, through: dt.date = HITS_AS_OF) -> DataFrame:
+    """The hits of all rules over what complete dates up to ``through`` delivered.
+
+    Explains a past report: the transactions, listings and terminal cities
+    known on that date, evaluated in one pass like :func:`fraud_hits_all_rules`.
+    """
+    return _hits(delivered_through(raw(spark, folder), through), spark)
+
+
 def fraud_report_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report with the rules' original Russian labels, as the bank's analysts read it."""
     return fraud.labelled_report(fraud_report(spark, folder))
