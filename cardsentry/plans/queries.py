@@ -35,6 +35,9 @@ from cardsentry.plans.history import build_terminal_history
 from cardsentry.schemas import (
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
+    FEED_BLACKLIST,
+    FEED_TERMINALS,
+    FEED_TRANSACTIONS,
     HISTORY_COLUMNS,
     REPORT,
     REPORT_COLUMNS,
@@ -350,19 +353,18 @@ def delivered_through(t: RawTables, through: dt.date) -> RawTables:
     plain ``IN`` filter that reaches the feed scans.
     """
     kept = complete_dates(t.feed_files).where(F.col("batch_date") <= date_literal(through))
-    names = sorted(
-        r["file_name"]
-        for r in _scan(t.feed_files).join(kept, "batch_date", "left_semi").select("file_name").collect()
-    )
+    names: dict[str, list[str]] = {FEED_TRANSACTIONS: [], FEED_TERMINALS: [], FEED_BLACKLIST: []}
+    for r in _scan(t.feed_files).join(kept, "batch_date", "left_semi").select("feed", "file_name").collect():
+        names.setdefault(r["feed"], []).append(r["file_name"])
 
-    def cut(feed: DataFrame) -> DataFrame:
-        return feed.where(F.col("file_name").isin(names))
+    def cut(feed: DataFrame, kind: str) -> DataFrame:
+        return feed.where(F.col("file_name").isin(sorted(names[kind])))
 
     return dataclasses.replace(
         t,
-        txn_feed=cut(t.txn_feed),
-        terminal_snapshots=cut(t.terminal_snapshots),
-        blacklist_feed=cut(t.blacklist_feed),
+        txn_feed=cut(t.txn_feed, FEED_TRANSACTIONS),
+        terminal_snapshots=cut(t.terminal_snapshots, FEED_TERMINALS),
+        blacklist_feed=cut(t.blacklist_feed, FEED_BLACKLIST),
     )
 
 
