@@ -189,3 +189,17 @@ def test_missing_feed_makes_date_incomplete(spark):
     )
     got = {r["batch_date"]: (r["missing_feeds"], r["complete"]) for r in batch_completeness(listing).collect()}
     assert got == {D(2021, 3, 1): ([], True), D(2021, 3, 2): (["passport_blacklist"], False)}
+
+
+def test_labelled_report_maps_every_rule_and_keeps_unknown_names(spark):
+    from cardsentry.schemas import REPORT, RULE_LABELS_RU, RULES
+
+    when = ts("2021-03-02 10:00:00")
+    # Made-up report rows: one per rule, one with a NULL passport, one rule name without a label.
+    rows = [(when, f"p{i}", "A B C", "+7", rule, when) for i, rule in enumerate(RULES)]
+    rows += [(when, None, None, None, RULES[0], when), (when, "p9", "X", "+7", "some_other_rule", when)]
+    got = fraud.labelled_report(spark.createDataFrame(rows, REPORT)).collect()
+    assert [r["event_type"] for r in got] == [
+        *[RULE_LABELS_RU[r] for r in RULES], RULE_LABELS_RU[RULES[0]], "some_other_rule",
+    ]
+    assert [r["passport"] for r in got] == [*[f"p{i}" for i in range(len(RULES))], None, "p9"]
