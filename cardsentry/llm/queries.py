@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import bpe, language, simhash
+from cardsentry.llm import bpe, hosts, html, language, sharding, simhash, warc
 from cardsentry.llm.common import read_documents
+from cardsentry.session import new_work_dir
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -45,3 +46,35 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, each of similar documents."""
+    return sharding.shard_documents(read_documents(spark, folder), shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, as read back from the archives that all pages were written to."""
+    archives = new_work_dir(spark, "archives")
+    warc.write_archives(read_documents(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html.extract_text(read_documents(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long")
+    )
+
+
+def host_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality rules for every document and its source."""
+    return hosts.host_quality(read_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", F.col("host").alias("source"), "failure_rate",
+    )
