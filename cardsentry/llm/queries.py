@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import bpe, hosts, html, language, sharding, simhash, warc
+from cardsentry.llm import bpe, hosts, html, language, repeats, sharding, simhash, warc
 from cardsentry.llm.common import read_documents
 from cardsentry.session import new_work_dir
 
@@ -78,3 +78,16 @@ def host_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", F.col("host").alias("source"), "failure_rate",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier in the corpus."""
+    size = F.octet_length(F.encode(F.coalesce("text", F.lit("")), "UTF-8"))
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        size.cast("long").alias("n_bytes"),
+        (size - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -6,7 +6,7 @@ stands, among those with its first byte, in the order of these successors, so
 scanning the buckets from the smallest byte up puts every one in its place.
 
 Comparisons go as deep as ``depth`` bytes; suffixes that agree that far may come
-in any order.
+in any order, and the end of the text compares like zero bytes.
 """
 
 from __future__ import annotations
