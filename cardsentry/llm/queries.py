@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.llm import bpe, hosts, html, language, repeats, sharding, simhash, warc
+from cardsentry.llm import (
+    benchmarks, bpe, hosts, html, language, licences, repeats, sharding, simhash, warc,
+)
 from cardsentry.llm.common import read_documents
 from cardsentry.session import new_work_dir
 
@@ -91,3 +93,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return benchmarks.contaminated_passages(
+        read_documents(spark, folder), read_documents(spark, folder, "benchmark")
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in all documents."""
+    docs = read_documents(spark, folder)
+    return licences.licence_notices(docs, licences.LicenceModel(licences.ordinary_paragraphs(docs)))
