@@ -175,7 +175,8 @@ def load_vocabulary(spark: SparkSession, path: str):
 
 
 def _with_column(df: DataFrame, source: str, name: str, kind: str, fill) -> DataFrame:
-    """Append a column that ``fill`` makes from the Arrow column ``source``."""
+    """Append, or replace, a column that ``fill`` makes from the Arrow column ``source``."""
+    df = df.drop(name)
     at = df.columns.index(source)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

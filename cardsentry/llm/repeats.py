@@ -242,15 +242,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return judged.where("repeated").select("place", "start", "windows").unionByName(found)
 
 
+#: Columns that join the given ones for a while, under names that those won't have.
+PLACE, BYTES, SPANS = "__place", "__bytes", "__spans"
+
+
 def _placed(docs: DataFrame) -> DataFrame:
-    """Give each document a number of its own, ``place``, in the order of ``doc_id``."""
+    """Give each document a number of its own in the order of ``doc_id``."""
     ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     most, last = ids.agg(F.max("n"), F.max("doc_id")).first()
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit((last or 0) + 1))
     if (most or 1) > 1:
         nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-        return docs.withColumn("place", place * most + nth)
-    return docs.withColumn("place", place)
+        return docs.withColumn(PLACE, place * most + nth)
+    return docs.withColumn(PLACE, place)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -263,13 +267,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     placed = _placed(docs.drop("kept", "removed"))
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    spans = repeated_spans(placed.select("place", raw.alias("bytes"))).groupBy("place").agg(
-        F.collect_list(F.struct("start", "windows")).alias("spans")
+    spans = repeated_spans(placed.select(F.col(PLACE).alias("place"), raw.alias("bytes"))).groupBy(F.col("place").alias(PLACE)).agg(
+        F.collect_list(F.struct("start", "windows")).alias(SPANS)
     )
-    rows = placed.join(spans.hint("shuffle_hash"), "place", "left").withColumn("bytes", raw)
+    rows = placed.join(spans.hint("shuffle_hash"), PLACE, "left").withColumn(BYTES, raw)
     names = [*docs.drop("kept", "removed").columns, "kept", "removed"]
-    at = rows.columns.index("bytes")
-    spans_at = rows.columns.index("spans")
+    at = rows.columns.index(BYTES)
+    spans_at = rows.columns.index(SPANS)
     kept_columns = [rows.columns.index(c) for c in names[:-2]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

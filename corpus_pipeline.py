@@ -14,10 +14,21 @@ from cardsentry.llm import benchmarks, bpe, language, queries, repeats, simhash
 from cardsentry.llm.common import read_documents, stored
 
 
+OWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
+
+
+def _others_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Rename further columns, so that none clashes with what an operator adds; and their old names."""
+    names = {f"other{i}": c for i, c in enumerate(docs.columns) if c not in OWN_COLUMNS}
+    return docs.withColumnsRenamed({c: new for new, c in names.items()}), names
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose language can't be told, such as those without letters."""
     model = language.train(docs, F.lit(True))
-    return language.identify(docs, model).where(~F.col("lang_rejected")).select(*docs.columns)
+    rows, names = _others_apart(docs)
+    kept = language.identify(rows, model).where(~F.col("lang_rejected")).select(*rows.columns)
+    return kept.withColumnsRenamed(names)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,12 +58,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
         F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
     )
-    cleaned = repeats.remove_repeats(docs).withColumn("text", text)
+    rows, names = _others_apart(docs)
+    cleaned = repeats.remove_repeats(rows).withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn(
             "n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
         )
-    return cleaned.select(*docs.columns)
+    return cleaned.select(*rows.columns).withColumnsRenamed(names)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
