@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from cardsentry.schemas import AMOUNT_TYPE, FEED_EXTENSIONS
 
 # A feed file name: FEED_DDMMYYYY.EXT or FEED_DDMMYYYY_N.EXT.
-FEED_FILE_PATTERN = r"^(transactions|terminals|passport_blacklist)_([0-9]{8})(_[0-9]+)?\.(txt|xlsx)$"
+FEED_FILE_PATTERN = r"^(transactions|terminals|passport_blacklist)_([0-9]{8})(_[0-9]+)?\.(txt|xlsx)\z"
 # The business date inside any file name of a feed table.
-BATCH_DATE_PATTERN = r"_([0-9]{8})(_[0-9]+)?\.[A-Za-z]+$"
+BATCH_DATE_PATTERN = r"_([0-9]{8})(_[0-9]+)?\.[A-Za-z]+\z"
 # A transaction time as delivered: YYYY-MM-DD HH:MM:SS.
-TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # An amount as delivered: digits, an optional minus, an optional comma or dot
 # with one or two decimals.
-AMOUNT_TEXT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?$"
+AMOUNT_TEXT_PATTERN = r"^-?[0-9]+([.,][0-9]{1,2})?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -101,14 +101,14 @@ def top_terminals_by_volume(fact: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def approx_distinct_cards_per_terminal_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_cards_per_terminal_day(fact: DataFrame, log2_size: int = 13) -> DataFrame:
     """Per terminal and day: exact transaction count and a HyperLogLog estimate of distinct cards."""
     return (
         fact.where(F.col("terminal").isNotNull() & F.col("card_num").isNotNull())
         .groupBy("terminal", F.to_date("trans_date").alias("tx_date"))
         .agg(
             F.count(F.lit(1)).alias("tx_count"),
-            F.approx_count_distinct("card_num", rsd).alias("cards_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("card_num", log2_size)).alias("cards_estimate"),
         )
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsentry.session import new_work_dir
+
 
 def with_scalar(df: DataFrame, scalar: DataFrame, name: str) -> DataFrame:
     """Attach the single value of a global aggregate to every row.
@@ -21,10 +23,13 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     Rows are range-partitioned on the order, numbered inside each range,
     and shifted by the row counts of all earlier ranges.  Only the per-range
-    counts, one row per partition, travel to a single task.
+    counts, one row per partition, travel to a single task.  The ranges are
+    stored, as dealing the rows out a second time may draw other bounds.
     """
     pid = "__pid"
-    ranged = df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id())
+    folder = new_work_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(*order).withColumn(pid, F.spark_partition_id()).write.parquet(folder)
+    ranged = df.sparkSession.read.parquet(folder)
     counts = ranged.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         pid,

@@ -340,7 +340,7 @@ def daily_batch_run(
                 on_step(batch_date, name)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc()
-            audit.append((step_no, name, "failed", started, dt.datetime.now(), message[:4000]))
+            audit.append((step_no, name, "failed", started, dt.datetime.now(), message))
             _write_audit(spark, warehouse, batch_date, run_id, audit)
             raise
         audit.append((step_no, name, "success", started, dt.datetime.now(), None))

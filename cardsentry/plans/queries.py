@@ -646,7 +646,7 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     wh = _replayed(spark, raw(spark, folder), "audit_log")
     return daily.read_audit(wh).select(
         "batch_date", "step_no", "process_name", "status", "start_time", "end_time", "error_message"
-    )
+    ).orderBy("batch_date", "step_no")
 
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
