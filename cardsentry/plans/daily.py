@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -198,33 +198,29 @@ class Warehouse:
             return []
         return sorted(r["batch_date"] for r in rows)
 
+    def reopen(self, batch_date: dt.date) -> None:
+        """Leave a date without ledger rows, so that it counts as not loaded and runs again."""
+        self.write(self.spark.createDataFrame([], TABLES["ingest_ledger"]), "ingest_ledger", batch_date)
 
-def delivered_files(listing: DataFrame, batch_date: dt.date) -> dict[str, list[str]]:
-    """The non-empty feed files of one date, by feed (a handful of names per day)."""
-    rows = (
-        scan_dated_batch(listing)
-        .where((F.col("batch_date") == date_literal(batch_date)) & (F.col("size_bytes") > 0))
-        .select("file_name", "feed")
-        .collect()
-    )
-    out: dict[str, list[str]] = {}
+
+def delivered_files(listing: DataFrame, batch_date: dt.date) -> dict[str, dict[str, int]]:
+    """The feed files of one date with their sizes, by feed (a handful of names per day)."""
+    rows = scan_dated_batch(listing).where(F.col("batch_date") == date_literal(batch_date)).collect()
+    out: dict[str, dict[str, int]] = {}
     for r in rows:
-        out.setdefault(r["feed"], []).append(r["file_name"])
+        out.setdefault(r["feed"], {})[r["file_name"]] = r["size_bytes"] or 0
     return out
 
 
-def _feed_rows(feed: DataFrame, names: list[str]) -> DataFrame:
+def _feed_rows(feed: DataFrame, names: Iterable[str]) -> DataFrame:
     """Rows of the named files; the name list reaches the scan as a pushed-down IN filter."""
-    return feed.where(F.col("file_name").isin(names))
-
-
-def is_complete(listing: DataFrame, batch_date: dt.date) -> bool:
-    """All three feeds have a non-empty file for the date."""
-    return _complete(delivered_files(listing, batch_date))
+    return feed.where(F.col("file_name").isin(list(names)))
 
 
-def _complete(files: dict[str, list[str]]) -> bool:
-    return all(files.get(feed) for feed in (FEED_TRANSACTIONS, FEED_TERMINALS, FEED_BLACKLIST))
+def _complete(files: dict[str, dict[str, int]]) -> bool:
+    """All three feeds have a file that is not empty."""
+    feeds = (FEED_TRANSACTIONS, FEED_TERMINALS, FEED_BLACKLIST)
+    return all(any(files.get(feed, {}).values()) for feed in feeds)
 
 
 def daily_batch_run(
@@ -240,7 +236,8 @@ def daily_batch_run(
     Nothing happens for a date that is incomplete or already in the ledger.
     ``on_step`` is called with the date and step name after each step's
     writes are committed.  ``committed_dates`` saves reading the ledger when
-    the caller already knows it.
+    the caller already knows it.  A date before one that is already loaded is
+    refused: :func:`replay_all_batches` brings the later ones up to date too.
     """
     empty = spark.createDataFrame([], REPORT)
     ledger = warehouse.ledger_dates() if committed_dates is None else committed_dates
@@ -249,6 +246,8 @@ def daily_batch_run(
     files = delivered_files(feeds.feed_files, batch_date)
     if not _complete(files):
         return empty
+    if ledger and batch_date < max(ledger):
+        raise ValueError(f"{batch_date} is older than {max(ledger)}, which is loaded; replay all batches instead")
     committed = [d for d in ledger if d < batch_date]
     run_id = uuid.uuid4().hex
     audit: list[tuple] = []
@@ -356,7 +355,7 @@ def _write_audit(spark, warehouse: Warehouse, batch_date: dt.date, run_id: str,
 
 
 def _write_ledger(
-    spark, feeds: RawTables, warehouse: Warehouse, files: dict[str, list[str]], batch_date: dt.date
+    spark, feeds: RawTables, warehouse: Warehouse, files: dict[str, dict[str, int]], batch_date: dt.date
 ) -> None:
     names = [n for ns in files.values() for n in ns]
     counts = (
@@ -385,22 +384,43 @@ def complete_batch_dates(listing: DataFrame) -> list[dt.date]:
     )
 
 
+def due_dates(listing: DataFrame, done: list[dt.date]) -> list[dt.date]:
+    """The dates to run: from the earliest complete one that is not ``done``, all complete ones.
+
+    Facts, history and report of a date build on all earlier dates, so a date whose
+    delivery was completed late makes the later ones due again.
+    """
+    complete = complete_batch_dates(listing)
+    first = min(set(complete) - set(done), default=None)
+    if first is None:
+        return []
+    if gone := sorted(d for d in done if d > first and d not in complete):
+        raise ValueError(f"{first} came late, but the files of {gone[0]} are no longer there to run it again")
+    return [d for d in complete if d >= first]
+
+
 def replay_all_batches(
     spark: SparkSession,
     feeds: RawTables,
     warehouse: Warehouse,
     on_step: Callable[[dt.date, str], None] | None = None,
 ) -> DataFrame:
-    """Run the daily job for every complete date not yet in the ledger, oldest first.
+    """Run the daily job for every date that is due, oldest first.
 
     Returns the accumulated fraud report.  A stopped replay resumes from the
-    first date missing from the ledger when called again.
+    first date missing from the ledger when called again.  If a date was
+    completed late, the dates after it are run again; what earlier dates wrote
+    stays as it is.
     """
     done = warehouse.ledger_dates()
-    for d in complete_batch_dates(feeds.feed_files):
-        if d not in done:
-            daily_batch_run(spark, feeds, warehouse, d, on_step, committed_dates=done)
-            done = sorted(done + [d])
+    due = due_dates(feeds.feed_files, done)
+    for d in reversed(done):
+        if d in due:
+            warehouse.reopen(d)
+    done = [d for d in done if d not in due]
+    for d in due:
+        daily_batch_run(spark, feeds, warehouse, d, on_step, committed_dates=done)
+        done.append(d)
     return read_report(warehouse)
 
 

@@ -25,11 +25,13 @@ from cardsentry.operators.owners import transaction_owners as _owners
 from cardsentry.operators.probing import probing_chain_members as _chain_members
 from cardsentry.operators.probing import probing_chains as _chains
 from cardsentry.operators.probing import probing_hit_transactions
+from cardsentry.operators.report_changes import report_changes
 from cardsentry.operators.staging import stage_blacklist as _stage_blacklist
 from cardsentry.operators.staging import stage_terminal_snapshots as _stage_terminals
 from cardsentry.operators.staging import stage_transactions as _stage_transactions
 from cardsentry.operators.staging import typed_transactions
 from cardsentry.plans import daily
+from cardsentry.plans.deliveries import load_delivered_files, terminals_in, transactions_in
 from cardsentry.plans.evaluation import rule_hits
 from cardsentry.plans.history import build_terminal_history
 from cardsentry.schemas import (
@@ -45,12 +47,13 @@ from cardsentry.schemas import (
     RULE_EXPIRED_PASSPORT,
 )
 from cardsentry.session import new_work_dir
-from cardsentry.sources.tables import RawTables, read_raw_tables
+from cardsentry.sources.tables import RawTables, read_raw_tables, read_table
 
 SCD2_DATE = dt.date(2021, 3, 5)
 DAILY_RUN_DATE = dt.date(2021, 3, 5)
 REPORT_DT = dt.datetime(2021, 3, 11, 0, 0, 0)
 POINT_IN_TIME = dt.datetime(2021, 3, 5, 12, 0, 0)
+LATE_DATE = dt.date(2021, 3, 2)
 BLACKLIST_AS_OF = dt.date(2021, 3, 5)
 HITS_AS_OF = dt.date(2021, 3, 5)
 EXPIRING_AS_OF = dt.date(2021, 3, 1)
@@ -337,10 +340,7 @@ def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report from one evaluation over all data, appended to an empty report."""
     t = raw(spark, folder)
     path = f"{new_work_dir(spark, 'fraud_report')}/rep_fraud"
-    hits = stored(spark, _hits(t), "fraud_hits")
-    for _ in range(2):
-        existing = _read_or_empty(spark, path, REPORT)
-        fraud.new_report_rows(hits, existing, REPORT_DT).write.mode("append").parquet(path)
+    fraud.new_report_rows(_hits(t), None, REPORT_DT).write.parquet(path)
     return spark.read.schema(REPORT).parquet(path).select(*REPORT_COLUMNS)
 
 
@@ -613,6 +613,34 @@ def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return daily.daily_batch_run(spark, t, wh, DAILY_RUN_DATE)
 
 
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction rows in the delivered text files, columns bound by header name."""
+    return transactions_in(read_table(spark, folder, "delivered_files"))
+
+
+def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    """The terminal rows in the delivered workbooks, columns bound by header name."""
+    return terminals_in(read_table(spark, folder, "delivered_files"))
+
+
+def report_from_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud report built from the delivered text files and workbooks themselves."""
+    master = [read_table(spark, folder, name) for name in ("cards", "accounts", "card_holders")]
+    wh = daily.Warehouse(spark, new_work_dir(spark, "report_from_delivered_files"))
+    return load_delivered_files(read_table(spark, folder, "delivered_files"), *master, wh)
+
+
+def late_date_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes in the fraud report when the blacklist of 2 March arrives after all other files."""
+    t = raw(spark, folder)
+    listed = _scan(t.feed_files)
+    late = listed.where((F.col("feed") == FEED_BLACKLIST) & (F.col("batch_date") == date_literal(LATE_DATE)))
+    at_first = dataclasses.replace(t, feed_files=t.feed_files.join(late, "file_name", "left_anti"))
+    wh = daily.Warehouse(spark, new_work_dir(spark, "late_date_restatement"))
+    before = stored(spark, daily.replay_all_batches(spark, at_first, wh), "report-before")
+    return report_changes(before, daily.replay_all_batches(spark, t, wh))
+
+
 class _Stop(RuntimeError):
     pass
 

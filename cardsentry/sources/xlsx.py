@@ -90,28 +90,30 @@ def sheet_rows(content: bytes) -> list[list[str | None]]:
 
 
 def _parse(batches: Iterator[pd.DataFrame], columns: tuple[str, ...]) -> Iterator[pd.DataFrame]:
+    """One frame per workbook, so that memory follows the largest workbook; empty files have no rows."""
     for batch in batches:
-        out: list[list[str | None]] = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = sheet_rows(bytes(content))
+        for name, content in zip(batch["file_name"], batch["content"], strict=True):
+            rows = sheet_rows(bytes(content)) if content else []
             if not rows:
                 continue
             header = [(h or "").strip() for h in rows[0]]
-            where = {name: header.index(name) if name in header else None for name in columns}
-            name = path.rsplit("/", 1)[-1]
-            for r in rows[1:]:
-                vals = [r[i] if i is not None and i < len(r) else None for i in where.values()]
-                out.append(vals + [name])
-        yield pd.DataFrame(out, columns=[*columns, "file_name"])
+            places = [header.index(c) if c in header else None for c in columns]
+            values = [[r[i] if i is not None and i < len(r) else None for i in places] for r in rows[1:]]
+            yield pd.DataFrame(values, columns=[*columns]).assign(file_name=name)
 
 
-def read_workbooks(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]) -> DataFrame:
-    """The first sheet of every workbook as text columns ``columns`` plus ``file_name``."""
+def parse_workbooks(files: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The first sheet of workbooks given as ``file_name`` and ``content``, the file's bytes."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, "file_name")])
     # Ship the parser with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-    return files.mapInPandas(lambda it: _parse(it, columns), schema)
+    return files.select("file_name", "content").mapInPandas(lambda it: _parse(it, columns), schema)
+
+
+def read_workbooks(spark: SparkSession, paths: str | list[str], columns: tuple[str, ...]) -> DataFrame:
+    """The first sheet of every workbook as text columns ``columns`` plus ``file_name``."""
+    name = F.element_at(F.split("path", "/"), -1).alias("file_name")
+    return parse_workbooks(spark.read.format("binaryFile").load(paths).select(name, "content"), columns)
 
 
 def excel_date(text: str | Column) -> Column:

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from cardsentry.operators.batches import batch_completeness
@@ -45,6 +47,36 @@ def test_transaction_files_round_trip(spark, small_folder):
     assert sorted_rows(spark_rows(back)) == sorted_rows(spark_rows(empty_as_null(feed)))
 
 
+def _read(spark, tmp_path, text, columns=("a", "b")):
+    (tmp_path / "made_up.txt").write_bytes(text.encode())
+    return sorted_rows([tuple(r)[:-1] for r in read_delimited(spark, str(tmp_path), columns).collect()])
+
+
+def test_quotes_line_ends_and_byte_order_mark(spark, tmp_path):
+    text = '\ufeffb;note;a\r\n"x ""y"" z";"1;2";1\r\n"two\nlines";;""\r\n;;3'
+    assert _read(spark, tmp_path, text) == sorted_rows([("1", 'x "y" z'), ("", "two\nlines"), ("3", None)])
+
+
+def test_column_beyond_a_hundred_others(spark, tmp_path):
+    names = [f"c{i}" for i in range(100)]
+    text = ";".join([*names, "a"]) + "\n" + ";".join([*names, "last"])
+    assert _read(spark, tmp_path, text) == [("last", None)]
+
+
+def test_repeated_header_lines_are_no_rows(spark, tmp_path):
+    assert _read(spark, tmp_path, "a;b\n1;2\na;b\n3;4\n") == [("1", "2"), ("3", "4")]
+
+
+def test_header_alone_has_no_rows(spark, tmp_path):
+    assert _read(spark, tmp_path, "a;b\n") == []
+
+
+@pytest.mark.parametrize("text", ["1;2\n3;4\n", "a;b\n1;2;3\n"])
+def test_file_that_does_not_fit_its_header_is_named(spark, tmp_path, text):
+    with pytest.raises(PythonException, match="made_up.txt"):
+        _read(spark, tmp_path, text)
+
+
 def test_terminal_workbooks_round_trip(spark, small_folder):
     snaps = read_table(spark, small_folder, "terminal_snapshots")
     folder = tempfile.mkdtemp(prefix="xlsx-")
@@ -72,7 +104,7 @@ def test_blacklist_workbook_dates(spark):
     assert rows == [("", dt.date(2021, 3, 1)), ("0000 000001", dt.date(2021, 3, 1)), ("0000 000002", dt.date(2021, 2, 27))]
 
 
-def test_listing_skips_empty_uploads(spark):
+def test_empty_uploads_are_listed_but_complete_no_date(spark):
     folder = tempfile.mkdtemp(prefix="feed-")
     for name, size in (
         ("transactions_01032021_00000.txt", 5),
@@ -85,5 +117,6 @@ def test_listing_skips_empty_uploads(spark):
         with open(os.path.join(folder, name), "wb") as f:
             f.write(b"x" * size)
     listing = list_folder(spark, folder)
+    assert listing.count() == 6
     got = {r["batch_date"]: r["complete"] for r in batch_completeness(listing).collect()}
     assert got == {dt.date(2021, 3, 1): True, dt.date(2021, 3, 2): False}
