@@ -45,14 +45,23 @@ def blacklist_in(files: DataFrame) -> DataFrame:
 
 
 def load_delivered_files(
-    files: DataFrame, cards: DataFrame, accounts: DataFrame, card_holders: DataFrame, warehouse: Warehouse
+    files: DataFrame,
+    cards: DataFrame,
+    accounts: DataFrame,
+    card_holders: DataFrame,
+    warehouse: Warehouse,
+    listing: DataFrame | None = None,
 ) -> DataFrame:
     """Take all dates that are due from their files into the warehouse; returns the fraud report.
 
     ``files`` is the delivery folder as ``file_name`` and ``content``.  Files of dates
-    that are already in the ledger are not opened again.
+    that are already in the ledger are not parsed again.  A ``listing`` of the folder
+    (``file_name`` and ``size_bytes``) adds what ``files`` lacks: Spark's binary file
+    source leaves out empty files.
     """
-    sizes = files.select("file_name", F.octet_length("content").cast("bigint").alias("size_bytes"))
+    sizes = listing if listing is not None else files.select(
+        "file_name", F.octet_length("content").cast("bigint").alias("size_bytes")
+    )
     work = new_work_dir(files.sparkSession, "delivered-files")
     listing = _stored(sizes, f"{work}/listing")
     due = files.where(batch_date_of().isin(due_dates(listing, warehouse.ledger_dates())))
