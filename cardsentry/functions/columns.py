@@ -85,6 +85,11 @@ def full_name(last: str | Column, first: str | Column, patronymic: str | Column)
     )
 
 
+def without_spaces(text: str | Column) -> Column:
+    """Text without any white space; NULL when nothing is left."""
+    return F.nullif(F.regexp_replace(col_of(text), r"(?U)\s+", ""), F.lit(""))
+
+
 def midnight(d: str | Column) -> Column:
     """A date as the ``timestamp_ntz`` of its midnight."""
     return col_of(d).cast("timestamp_ntz")

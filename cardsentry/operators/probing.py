@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import epoch_micros
-from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS, RULE_AMOUNT_PROBING
+from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
 
 WINDOW_MINUTES = 20
 MIN_FOLLOWERS = 3
@@ -156,6 +156,3 @@ def probing_hit_transactions(
         & (tx["t"] <= starts["s_t"] + F.lit(window_us))
     )
     return tx.join(starts, cond, "left_semi").select("trans_id", "trans_date", "card_num")
-
-
-RULE = RULE_AMOUNT_PROBING

@@ -13,22 +13,10 @@ from cardsentry.operators.fraud import (
     multi_city_hours,
     union_hits,
 )
-from cardsentry.operators.owners import owner_identities
 from cardsentry.operators.probing import probing_chains, probing_hit_transactions
 from cardsentry.schemas import RULE_AMOUNT_PROBING, RULE_MULTI_CITY, RULES
 
 
-def all_rule_hits(
-    fact: DataFrame, chains: DataFrame, listing: DataFrame, cities: DataFrame
-) -> DataFrame:
-    """Hits of every rule, one labelled set.
-
-    ``chains`` are the ownership chains, ``listing`` the passport listing
-    dates and ``cities`` the (terminal, city) pairs of the history.
-    """
-    return rule_hits(fact, owner_identities(chains, listing), cities)
-
-
 def rule_hits(
     fact: DataFrame,
     identities: DataFrame,
@@ -96,3 +84,14 @@ def _for_rules(fact: DataFrame, identities: DataFrame, rules: tuple[str, ...]) -
         return fact
     cards = _open_for(identities, rules).select("card_num").distinct()
     return fact.join(cards, "card_num", "left_semi")
+
+
+def hits_missing_from(hits: DataFrame, found: DataFrame, fact: DataFrame) -> DataFrame:
+    """The hits whose transaction, passport and rule ``found`` lacks, NULL equal to NULL.
+
+    ``fact`` gives the card number as delivered.
+    """
+    key = ["trans_id", "event_dt", "passport", "event_type"]
+    return hits.select(*key).subtract(found.select(*key)).join(
+        fact.select("trans_id", "card_num"), "trans_id"
+    ).select("trans_id", "event_dt", "card_num", "passport", "event_type")

@@ -15,11 +15,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.functions.columns import date_literal
+from cardsentry.functions.columns import date_literal, without_spaces
 from cardsentry.operators import analytics, blacklist, facts, fraud, inspection, quality, scd2
 from cardsentry.operators.batches import batch_completeness as _completeness
 from cardsentry.operators.batches import complete_dates
 from cardsentry.operators.batches import scan_dated_batch as _scan
+from cardsentry.operators.card_activity import common_purchase_points as _purchase_points
+from cardsentry.operators.card_activity import transaction_features as _features
+from cardsentry.operators.linked_holders import linked_holder_groups as _holder_groups
 from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.owners import transaction_owners as _owners
 from cardsentry.operators.probing import probing_chain_members as _chain_members
@@ -32,7 +35,7 @@ from cardsentry.operators.staging import stage_transactions as _stage_transactio
 from cardsentry.operators.staging import typed_transactions
 from cardsentry.plans import daily
 from cardsentry.plans.deliveries import load_delivered_files, terminals_in, transactions_in
-from cardsentry.plans.evaluation import rule_hits
+from cardsentry.plans.evaluation import hits_missing_from, rule_hits
 from cardsentry.plans.history import build_terminal_history
 from cardsentry.schemas import (
     FACT_BLACKLIST,
@@ -46,7 +49,7 @@ from cardsentry.schemas import (
     RULE_AMOUNT_PROBING,
     RULE_EXPIRED_PASSPORT,
 )
-from cardsentry.session import new_work_dir
+from cardsentry.session import new_work_dir, stored
 from cardsentry.sources.tables import RawTables, read_raw_tables, read_table
 
 SCD2_DATE = dt.date(2021, 3, 5)
@@ -82,26 +85,14 @@ def _identities(t: RawTables) -> DataFrame:
     return owner_identities(_chains_of(t), listing)
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the checkpoint folder and read it back.
-
-    Used where one derived table feeds several branches of a plan: the
-    branches then scan the stored columns instead of each recomputing the
-    derivation, and the lineage is cut.
-    """
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def stored_fact(spark: SparkSession, t: RawTables) -> DataFrame:
-    return stored(spark, loaded_transactions(t), "dwh_fact_transactions")
+    return stored(loaded_transactions(t), "dwh_fact_transactions")
 
 
 def _hits(t: RawTables, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or t.txn_feed.sparkSession
     fact = stored_fact(spark, t)
-    identities = stored(spark, _identities(t), "owner_identities")
+    identities = stored(_identities(t), "owner_identities")
     return rule_hits(fact, identities, fraud.terminal_cities(t.terminal_snapshots))
 
 
@@ -174,10 +165,9 @@ def stage_terminal_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     t = raw(spark, folder)
     work = new_work_dir(spark, "stage_terminal_snapshots")
     staged = _stage_terminals(t.terminal_snapshots)
-    for _ in range(2):
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_date"
-        ).parquet(f"{work}/stg_terminals")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_date"
+    ).parquet(f"{work}/stg_terminals")
     return spark.read.schema(staged.schema).parquet(f"{work}/stg_terminals").select(*staged.columns)
 
 
@@ -218,9 +208,8 @@ def load_master_data(spark: SparkSession, folder: str) -> DataFrame:
     """Cards, accounts and holders written without repeats; returns the holders."""
     t = raw(spark, folder)
     work = new_work_dir(spark, "load_master_data")
-    for _ in range(2):
-        for name, df in (("cards", t.cards), ("accounts", t.accounts), ("card_holders", t.card_holders)):
-            facts.distinct_rows(df).write.mode("overwrite").parquet(f"{work}/{name}")
+    for name, df in (("cards", t.cards), ("accounts", t.accounts), ("card_holders", t.card_holders)):
+        facts.distinct_rows(df).write.mode("overwrite").parquet(f"{work}/{name}")
     return spark.read.schema(t.card_holders.schema).parquet(f"{work}/card_holders")
 
 
@@ -230,7 +219,7 @@ def append_new_transactions(spark: SparkSession, staged: DataFrame, fact_path: s
     The per-id decision is aggregated once and stored, and both the fact rows
     and the conflicts are read from it.
     """
-    versions = stored(spark, facts.transaction_versions(staged), "transaction_versions")
+    versions = stored(facts.transaction_versions(staged), "transaction_versions")
     existing = _read_or_empty(spark, fact_path, FACT_TRANSACTIONS)
     new = facts.loaded_from_versions(versions).join(existing.select("trans_id"), "trans_id", "left_anti")
     new.write.mode("append").partitionBy("batch_date").parquet(fact_path)
@@ -336,6 +325,46 @@ def fraud_hits_all_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _hits(raw(spark, folder))
 
 
+def missed_fraud_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits that the rules miss because a card or passport number is written with other spacing.
+
+    The rules run twice: on the numbers as they are, and without white space.
+    """
+    t = raw(spark, folder)
+    fact = stored_fact(spark, t)
+    cities = fraud.terminal_cities(t.terminal_snapshots)
+    found = rule_hits(fact, stored(_identities(t), "owner_identities"), cities)
+
+    spaceless = {"card_num": without_spaces("card_num")}
+    chains = owner_chains(t.cards.withColumns(spaceless), t.accounts, t.card_holders)
+    listing = facts.blacklist_listing(
+        _stage_blacklist(t.blacklist_feed).withColumn("passport", without_spaces("passport"))
+    ).withColumnRenamed("passport", "listed")
+    # The listing by each holder's own spelling, which the hits are to carry.
+    spelt = t.card_holders.select(F.col("passport_num").alias("passport")).distinct()
+    listing = spelt.join(listing, without_spaces("passport") == F.col("listed")).drop("listed")
+    identities = stored(owner_identities(chains, listing), "owner_identities_spaceless")
+    hits = rule_hits(stored(fact.withColumns(spaceless), "fact_spaceless"), identities, cities)
+    return hits_missing_from(hits, found, fact)
+
+
+def common_purchase_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals where card data may have been stolen: used by cards before probing began on them."""
+    fact = stored_fact(spark, raw(spark, folder))
+    return _purchase_points(fact, _chains(fact))
+
+
+def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction with what its card had done before, as input for a fraud model."""
+    return _features(stored_fact(spark, raw(spark, folder)))
+
+
+def linked_holder_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Holders who share a phone or passport, directly or through others, and who of them is blacklisted."""
+    t = raw(spark, folder)
+    return _holder_groups(t.card_holders, facts.load_blacklist(_stage_blacklist(t.blacklist_feed)))
+
+
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report from one evaluation over all data, appended to an empty report."""
     t = raw(spark, folder)
@@ -637,7 +666,7 @@ def late_date_restatement(spark: SparkSession, folder: str) -> DataFrame:
     late = listed.where((F.col("feed") == FEED_BLACKLIST) & (F.col("batch_date") == date_literal(LATE_DATE)))
     at_first = dataclasses.replace(t, feed_files=t.feed_files.join(late, "file_name", "left_anti"))
     wh = daily.Warehouse(spark, new_work_dir(spark, "late_date_restatement"))
-    before = stored(spark, daily.replay_all_batches(spark, at_first, wh), "report-before")
+    before = stored(daily.replay_all_batches(spark, at_first, wh), "report-before")
     return report_changes(before, daily.replay_all_batches(spark, t, wh))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import benchmarks, bpe, language, queries, repeats, simhash
-from cardsentry.llm.common import read_documents, stored
+from cardsentry.llm.common import read_documents
+from cardsentry.session import stored
 
 
 OWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
