@@ -10,24 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsentry.session import new_work_dir
 
 #: Characters of text that an Arrow function handles at once, so that memory
 #: follows this figure and the longest text, not the rows in an Arrow batch.
 SLICE_CHARS = 4_000_000
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a result once below ``spark.checkpoint.dir`` and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks it ran, and
-    steps that use the result twice compute it once.
-    """
-    folder = new_work_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def read_documents(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
