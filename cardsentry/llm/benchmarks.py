@@ -1,8 +1,9 @@
 """Finds benchmark passages in training documents, also edited or paraphrased ones.
 
-Rare word sequences of the benchmark are the seeds.  Wherever a document holds
-one, the words around it are aligned with the benchmark passage by the
-Smith-Waterman method, which tolerates changed, missing and added words.
+Pairs of adjacent words are the seeds.  An alignment that scores well keeps some of
+a passage's pairs, however its edits are spread.  Wherever a document holds that
+many close together, it is aligned with the passage by the Smith-Waterman method,
+which tolerates changed, missing and added words.
 
 The benchmark is the stated query set: it goes to the documents in blocks of
 bounded size, one pass over the documents for each, so documents never move.
@@ -11,7 +12,6 @@ bounded size, one pass over the documents for each, so documents never move.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import slices
 
-SEED_WORDS = 3
+SEED_WORDS = 2
+#: Items with fewer words match nothing.
+LEAST_WORDS = 3
 #: Words of a benchmark item that are aligned as one passage; longer items have several.
 PASSAGE_WORDS = 120
 #: UTF-8 bytes of benchmark text in a block.
@@ -61,14 +63,16 @@ class _Block:
             words = [self.words.setdefault(w, len(self.words) + 1) for w in WORDS((text or "").lower())]
             parts = max(1, round(len(words) / PASSAGE_WORDS))
             for part in np.array_split(np.array(words, np.int64), parts):
-                if len(part) >= SEED_WORDS:
+                if len(part) >= LEAST_WORDS:
                     self.passages.append((item_id, part))
-        grams = [self.grams(words) for _, words in self.passages]
-        self.seeds = np.unique(np.concatenate(grams)) if grams else np.empty(0, np.int64)
-        self.uses: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, found in enumerate(grams):
-            for at, gram in enumerate(found.tolist()):
-                self.uses[gram].append((number, at))
+        grams = [np.unique(self.grams(words)) for _, words in self.passages]
+        numbers = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
+        joined = np.concatenate(grams) if grams else np.empty(0, np.int64)
+        #: The passages of seed k are ``users[first_user[k] : first_user[k + 1]]``.
+        self.users = numbers[np.argsort(joined, kind="stable")]
+        self.seeds, uses = np.unique(joined, return_counts=True)
+        self.first_user = np.concatenate([[0], np.cumsum(uses)])
+        self.lengths = np.array([len(words) for _, words in self.passages], np.int64)
 
     def grams(self, words: np.ndarray) -> np.ndarray:
         """A number for the word sequence at each position; -1 if a word is in no item."""
@@ -82,52 +86,51 @@ class _Block:
         return np.where(known, code, -1)
 
     def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A text's word numbers (0: in no item), and where and which sequences it shares."""
+        """A text's word numbers (0: in no item), and where it has a pair of which passage."""
         found = WORDS((text or "").lower())
         words = np.fromiter(map(self.words.get, found, repeat(0)), np.int64, len(found))
         grams = self.grams(words)
         at = np.flatnonzero(grams >= 0)
-        if len(at):
-            nearest = np.minimum(np.searchsorted(self.seeds, grams[at]), len(self.seeds) - 1)
-            at = at[self.seeds[nearest] == grams[at]]
-        return words, at, grams[at]
+        if not len(at) or not len(self.seeds):
+            return words, at[:0], at[:0]
+        seed = np.minimum(np.searchsorted(self.seeds, grams[at]), len(self.seeds) - 1)
+        shared = self.seeds[seed] == grams[at]
+        at, seed = at[shared], seed[shared]
+        first, uses = self.first_user[seed], self.first_user[seed + 1] - self.first_user[seed]
+        within = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses, uses)
+        return words, np.repeat(at, uses), self.users[np.repeat(first, uses) + within]
 
 
-def _rare(block: _Block, frequency: dict[int, int], rare_share: float) -> set[tuple[int, int]]:
-    """The (passage, position) of the seeds: each passage's rarest sequences.
+def _least_pairs(lengths: np.ndarray, least_score: float) -> np.ndarray:
+    """How many of their pairs passages of these lengths keep at least at that score.
 
-    Rarity is relative to the passage, so one that was copied into a large part of
-    the corpus has seeds as well.
+    m matched words in r unbroken runs keep m - r pairs and score at most 2m - (r - 1), as
+    every break costs one.  So m - r >= 2 * least_score * length - 1 - m, and m <= length.
     """
-    seeds = set()
-    for number, (_, words) in enumerate(block.passages):
-        grams = block.grams(words).tolist()
-        order = sorted(range(len(grams)), key=lambda at: (frequency.get(grams[at], 0), at))
-        seeds |= {(number, at) for at in order[: max(1, round(len(order) * rare_share))]}
-    return seeds
+    return np.maximum(1, np.ceil((MATCH * least_score - 1) * lengths - 1 - 1e-9)).astype(np.int64)
 
 
-def _matches(
-    block: _Block, seeds: dict[int, list[tuple[int, int]]], text: str | None, least_score: float
-) -> dict[int, tuple[float, int, int]]:
+def _matches(block: _Block, text: str | None, least_score: float) -> dict[int, tuple[float, int, int]]:
     """The passages found in a text: number, and the best alignment's score, first and last word."""
-    words, places, grams = block.read(text)
-    windows: dict[int, list[int]] = defaultdict(list)
-    for place, gram in zip(places.tolist(), grams.tolist(), strict=True):
-        for number, at in seeds.get(gram, ()):
-            windows[number].append(place - at)
+    words, places, numbers = block.read(text)
     found: dict[int, tuple[float, int, int]] = {}
-    for number, begins in windows.items():
+    hits = np.bincount(numbers, minlength=len(block.passages))
+    least = _least_pairs(block.lengths, least_score)
+    for number in np.flatnonzero(hits >= least).tolist():
         passage = block.passages[number][1]
-        slack, covered = len(passage) // 2 + 2, None
-        for begin in sorted(set(begins)):
-            if covered is not None and begin <= covered + slack // 2:
-                continue  # the window before holds this one's passage
-            covered = begin
-            first = max(0, begin - slack)
-            near = words[first : begin + len(passage) + slack]
-            # Each word of the alignment is a word of the passage that stands nearby.
-            if MATCH * np.isin(passage, near).sum() < least_score * MATCH * len(passage):
+        at, pairs = places[numbers == number], int(least[number])
+        # All matched, the passage can afford this many words more in the document.
+        span = len(passage) + int(MATCH * (1 - least_score) * len(passage) + 1e-9)
+        begins, ends = at[: len(at) - pairs + 1], at[pairs - 1 :]
+        close = ends - begins < span
+        begins, ends = np.maximum(0, ends[close] - span), begins[close] + span + SEED_WORDS
+        if not len(begins):
+            continue
+        # Stretches that overlap are aligned as one.
+        new = np.flatnonzero(np.concatenate([[True], begins[1:] > ends[:-1]]))
+        for first, last in zip(begins[new].tolist(), ends[np.append(new[1:], len(ends)) - 1].tolist(), strict=True):
+            near = words[first:last]
+            if _most(passage, near) < MATCH * least_score * len(passage):
                 continue
             score, start, end = alignment_score(passage, near)
             if score >= max(least_score, found.get(number, (0,))[0]):
@@ -135,6 +138,12 @@ def _matches(
     return found
 
 
+def _most(passage: np.ndarray, near: np.ndarray) -> int:
+    """What an alignment can score at most: words that the passage lacks cost one each."""
+    sums = np.concatenate([[0], np.cumsum(np.where(np.isin(near, passage), MATCH, MISMATCH))])
+    return int((sums - np.minimum.accumulate(sums)).max())
+
+
 def _blocks(benchmark: DataFrame) -> Iterator[_Block]:
     """The benchmark in blocks of at most about ``BLOCK_BYTES``, by a hash of the item."""
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull()).distinct()
@@ -145,16 +154,15 @@ def _blocks(benchmark: DataFrame) -> Iterator[_Block]:
         yield _Block(sorted((tuple(r) for r in rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])))
 
 
-def contaminated_passages(
-    docs: DataFrame, benchmark: DataFrame, least_score: float = 0.6, rare_share: float = 0.5
-) -> DataFrame:
+def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.6) -> DataFrame:
     """The benchmark items that documents contain, in full or in edited form.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``.  Returns one row for
     each document and item: ``doc_id``, ``item_id``, ``score`` (the alignment's share of a
     full match, 1 for an exact copy), ``first_word`` and ``last_word`` (where it is in
-    the document).  Case and punctuation don't count.  ``rare_share`` is the part of a
-    passage's word sequences that serve as seeds.
+    the document).  Case and punctuation don't count.  From a ``least_score`` of 0.6 on,
+    every passage of more than five words that scores as much is found; shorter ones
+    need two adjacent words in common.
 
     NULL and empty texts match nothing, nor do items of fewer than three words.
     Repeated documents or items give one row for each pair of identifiers.
@@ -166,37 +174,13 @@ def contaminated_passages(
     for made in _blocks(benchmark):
         shared = context.broadcast(made)
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total: dict[int, int] = defaultdict(int)
-            for batch in batches:
-                for part in slices(batch, 1):
-                    for text in part.column(1):
-                        for gram in np.unique(shared.value.read(text.as_py())[2]).tolist():
-                            total[gram] += 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int64()), pa.array(list(total.values()), pa.int64())],
-                names=["gram", "n"],
-            )
-
-        # As many rows as the block has word sequences.
-        frequency = {
-            r["gram"]: r["n"]
-            for r in texts.mapInArrow(count, "gram long, n long").groupBy("gram")
-            .agg(F.sum("n").alias("n")).collect()
-        }
-        rare = _rare(made, frequency, rare_share)
-        seeds = {g: kept for g, uses in made.uses.items() if (kept := [u for u in uses if u in rare])}
-        seeds = context.broadcast(seeds)
-
-        def align(batches: Iterator[pa.RecordBatch], shared=shared, seeds=seeds) -> Iterator[pa.RecordBatch]:
+        def align(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, 1):
                     rows = [
                         (doc_id, shared.value.passages[number][0], *match)
                         for doc_id, text in zip(part.column(0).to_pylist(), part.column(1), strict=True)
-                        for number, match in _matches(
-                            shared.value, seeds.value, text.as_py(), least_score
-                        ).items()
+                        for number, match in _matches(shared.value, text.as_py(), least_score).items()
                     ]
                     columns = zip(*rows, strict=True) if rows else [()] * 5
                     types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())

@@ -197,6 +197,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert benchmarks.contaminated_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_edits_all_over_are_found(spark):
+    rng = np.random.default_rng(6)
+    # Made-up passages from made-up words.
+    words = ["".join(rng.choice(list("abcdeiou"), 5)) for _ in range(900)]
+    items = [" ".join(rng.choice(words, 36)) for _ in range(40)]
+    texts = []
+    for item in items[:30]:  # every fifth word is another one, from a random place on
+        shift = rng.integers(5)
+        texts.append(" ".join("other" if i % 5 == shift else w for i, w in enumerate(item.split())))
+    for item in items[30:]:  # no three words in a row are left
+        texts.append(" ".join(f"{w} added" if i % 2 else w for i, w in enumerate(item.split())))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = benchmarks.contaminated_passages(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(40)}
+
+
 def test_licence_notices_are_told_apart(spark, docs):
     model = licences.LicenceModel(licences.ordinary_paragraphs(docs))
     texts = [
