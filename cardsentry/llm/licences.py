@@ -4,9 +4,9 @@ A softmax regression over words and word sequences tells the licence families
 apart.  It is trained on the notices below, whole and in altered forms, against
 ordinary paragraphs.  What it finds is then compared with the family's notices.
 
-Documents are scanned with DataFrame functions only.  Word sequences count only
-if they hold a telling word, one that notices use and ordinary text does not, so
-paragraphs without such a word are of no family and go no further.
+Documents are scanned with DataFrame functions only.  Every paragraph with a word
+of a notice, other than words like "the", is scored; the weights tell notices from
+ordinary text that uses the same words.
 """
 
 from __future__ import annotations
@@ -61,6 +61,11 @@ NOTICES = {
     "cc0": ["Dedicated to the public domain under CC0 1.0."],
     "proprietary": ["All rights reserved.", "Copyright, all rights reserved."],
 }
+#: Words of notices that say nothing by themselves.
+FUNCTION_WORDS = frozenset(
+    "a all an and any are as be by can except for in is it may not of or that the this to under "
+    "with without you".split()
+)
 UNKNOWN = "unknown"
 WORD = r"[a-z0-9]+"
 LONGEST = 3
@@ -87,11 +92,17 @@ class LicenceModel:
 
     def __init__(self, ordinary: list[str], seed: int = 3, accepted_ordinary: float = 0.001):
         own = {w for notices in NOTICES.values() for x in notices for w in _words(x)}
-        # A notice may stand in the sample too: only words of paragraphs that are no notice count.
-        known = [set(_grams(_words(x))) for notices in NOTICES.values() for x in notices]
-        plain = [p for p in map(_words, ordinary) if not self._is_notice(set(_grams(p)), known)]
-        common = {w for p in plain for w in p} | {"this", "the", "and", "of", "to", "a", "in", "is", "are", "it"}
-        self.telling = sorted(w for w in own - common if len(w) > 1)
+        self.telling = sorted(w for w in own - FUNCTION_WORDS if len(w) > 1)
+        telling = set(self.telling)
+        self.grams = sorted({
+            g for notices in NOTICES.values() for x in notices for g in _grams(_words(x))
+            if not telling.isdisjoint(g.split())
+        })
+        number = {g: i for i, g in enumerate(self.grams)}
+        # Notices and their headings may stand in the sample too, so a paragraph with two
+        # telling words in the order of a notice is no example of ordinary text.
+        phrases = {g for g in self.grams if " " in g and len(telling.intersection(g.split())) > 1}
+        plain = [p for p in map(_words, ordinary) if p and phrases.isdisjoint(_grams(p))]
         self.classes = [*NOTICES, UNKNOWN]
         rng, samples = np.random.default_rng(seed), []
         for label, notices in enumerate(NOTICES.values()):
@@ -105,9 +116,8 @@ class LicenceModel:
         # Text that only mentions telling words is of no family.
         for _ in range(600):
             samples.append((list(rng.choice(self.telling, rng.integers(0, 3))), len(NOTICES)))
-        telling = set(self.telling)
-        self.grams = sorted({g for w, _ in samples for g in _grams(w) if not telling.isdisjoint(g.split())})
-        number = {g: i for i, g in enumerate(self.grams)}
+        mentions = [p for p in plain if not telling.isdisjoint(p)]
+        samples += [(mentions[i], len(NOTICES)) for i in rng.permutation(len(mentions))[:600]]
         x = np.zeros((len(samples), len(self.grams) + 1), np.float32)
         x[:, -1] = 1
         for row, (words, _) in enumerate(samples):
@@ -124,10 +134,6 @@ class LicenceModel:
         other = p[y[~train][:, -1] == 1][:, :-1].max(1)
         self.least_probability = float(max(0.5, np.quantile(other, 1 - accepted_ordinary)))
 
-    @staticmethod
-    def _is_notice(grams: set[str], known: list[set[str]]) -> bool:
-        return any(len(grams & notice) > 0.5 * len(notice) for notice in known)
-
     @staticmethod
     def _softmax(scores: np.ndarray) -> np.ndarray:
         e = np.exp(scores - scores.max(1, keepdims=True))

@@ -225,6 +225,20 @@ def test_licence_notices_are_told_apart(spark, docs):
     assert {(r["doc_id"], r["paragraph"], r["licence"]) for r in found} == {(0, 1, "mit"), (1, 2, "apache")}
 
 
+def test_ordinary_text_with_words_of_notices_hides_none(spark):
+    # Made-up paragraphs: a heading, and prose that uses the words of notices.
+    ordinary = [
+        "MIT License", "The seats were reserved and the rights of the guests were read out.",
+        "He released the birds under the bridge.", "A licensed pilot has a license for this version.",
+    ] * 20 + list(PROSE.values())
+    model = licences.LicenceModel(ordinary)
+    texts = ["Released under the MIT License.", "All rights reserved.", *ordinary[1:4]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.licence_notices(rows, model).collect()
+    assert {(r["doc_id"], r["licence"]) for r in found if r["confirmed"]} == {(0, "mit"), (1, "proprietary")}
+    assert len(found) == 2
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
