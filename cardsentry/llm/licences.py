@@ -15,7 +15,7 @@ import json
 import re
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Notices of each licence family, as they stand in documents.
@@ -146,25 +146,53 @@ def _constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataF
     return spark.range(1).select(F.inline(value))
 
 
-def _word_sequences(words: Column) -> Column:
-    """All sequences of one to ``LONGEST`` words, each once."""
+def _word_sequences(text: Column) -> Column:
+    """All sequences of one to ``LONGEST`` words in a text, each once."""
+    words = F.regexp_replace(F.lower(text), "[^a-z0-9]+", " ")
+    # Looking ahead from the start of every word takes time in proportion to the text.
+    found = (
+        F.regexp_extract_all(words, F.lit(rf"(?<![a-z0-9])(?=([a-z0-9]++(?: [a-z0-9]++){{{n}}}))"), F.lit(1))
+        for n in range(LONGEST)
+    )
+    return F.array_distinct(F.concat(*found))
 
-    def of_length(n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - n + 1)
-        found = F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
-        return F.when(F.size(words) >= n, found).otherwise(F.array().cast("array<string>"))
 
-    return F.array_distinct(F.flatten(F.array(*map(of_length, range(1, LONGEST + 1)))))
+def _candidates(docs: DataFrame, telling: str) -> DataFrame:
+    """Lines with a telling word, and paragraphs of several lines, joined into one.
+
+    A line without letters and digits ends a paragraph, also in comments of source code.
+    ``block`` is the same for a paragraph and its lines; ``whole`` is true for the paragraph.
+    """
+    numbered = F.array_join(
+        F.transform(F.split("text", "\n"), lambda x, i: F.concat(i.cast("string"), F.lit("\t"), x)), "\n"
+    )
+    # With its number on each line, a text can be split without losing count.
+    wordless = r"(?:^|\n)\d+\t[^\p{L}\p{N}\n]*+(?=\n|\z)"
+    blocks = (
+        docs.where(F.lower("text").rlike(telling))
+        .select("doc_id", F.explode(F.split(numbered, wordless)).alias("lines"))
+        .where(F.lower("lines").rlike(telling))
+        .select("doc_id", F.xxhash64("lines").alias("block"), F.ltrim("lines", F.lit("\n")).alias("lines"))
+    )
+    number = F.substring_index("part", "\t", 1).cast("int").alias("paragraph")
+    notice = F.regexp_replace("part", r"(^|\n)\d+\t", "$1").alias("notice")
+    lines = F.split("lines", "\n")
+    whole = F.when(F.col("lines").contains("\n"), F.array("lines")).otherwise(F.array().cast("array<string>"))
+    return (
+        blocks.select("doc_id", "block", F.explode(F.concat(lines, whole)).alias("part"))
+        .where(F.lower("part").rlike(telling))
+        .select("doc_id", "block", number, F.col("part").contains("\n").alias("whole"), notice).distinct()
+    )
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, least_similarity: float = 0.7) -> DataFrame:
-    """The licence notices of every whole text, one row for each paragraph that is one.
+    """The licence notices of every whole text, one row for each line or paragraph that is one.
 
-    Returns ``doc_id``, ``paragraph`` (its number in the text, from 0), ``licence`` (the
+    Returns ``doc_id``, ``paragraph`` (the number of its first line, from 0), ``licence`` (the
     family), ``probability``, ``similarity`` (the share of the words and word sequences of the
     most similar notice of that family that the paragraph has), ``confirmed`` (whether that
-    is at least ``least_similarity``) and ``notice``, the paragraph itself.  Paragraphs end
-    with a line.
+    is at least ``least_similarity``) and ``notice``, the text itself.  A notice that is
+    wrapped over several lines is reported as its paragraph, one within a line as that line.
 
     Paragraphs whose probability is under the model's bar are of no known family and left
     out, as are NULL and empty texts.  Repeated rows count once.
@@ -183,16 +211,11 @@ def licence_notices(docs: DataFrame, model: LicenceModel, least_similarity: floa
         "licence: string, grams_of: array<string>",
     )
     telling = r"\b(" + "|".join(model.telling) + r")\b"
-    paragraphs = (
-        docs.where(F.lower("text").rlike(telling))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "notice"))
-        .where(F.lower("notice").rlike(telling)).distinct()
-        .withColumn("words", F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0)))
-    )
-    key = ["doc_id", "paragraph", "notice"]
+    key = ["doc_id", "block", "paragraph", "whole", "notice"]
+    paragraphs = _candidates(docs, telling)
     # Both tables are part of the model, which has a fixed size.
     sums = (
-        paragraphs.select(*key, F.explode(_word_sequences(F.col("words"))).alias("gram"))
+        paragraphs.select(*key, F.explode(_word_sequences(F.col("notice"))).alias("gram"))
         .join(F.broadcast(weights), "gram").groupBy(*key)
         .agg(*(F.sum(F.col("w")[k]).alias(f"s{k}") for k in range(classes)))
     )
@@ -201,13 +224,16 @@ def licence_notices(docs: DataFrame, model: LicenceModel, least_similarity: floa
         *key, (F.array_max("e") / F.aggregate("e", F.lit(0.0), lambda a, x: a + x)).alias("probability"),
         F.element_at(F.lit(model.classes), F.array_position("e", F.array_max("e")).cast("int")).alias("licence"),
     ).where((F.col("licence") != UNKNOWN) & (F.col("probability") >= model.least_probability))
-    own = _word_sequences(F.regexp_extract_all(F.lower("notice"), F.lit(WORD), F.lit(0)))
+    own = _word_sequences(F.col("notice"))
     share = F.size(F.array_intersect("grams_of", own)) / F.size("grams_of")
-    return (
-        best.join(F.broadcast(notices), "licence")
-        .groupBy(*key, "licence", "probability").agg(F.max(share).alias("similarity"))
-        .select(
-            "doc_id", "paragraph", "licence", "probability", "similarity",
-            (F.col("similarity") >= least_similarity).alias("confirmed"), "notice",
-        )
+    found = best.join(F.broadcast(notices), "licence").groupBy(*key, "licence", "probability").agg(
+        F.max(share).alias("similarity")
+    ).withColumn("confirmed", F.col("similarity") >= least_similarity)
+    # A paragraph counts where no line of it says as much.
+    same = Window.partitionBy("doc_id", "block", "licence")
+    line = F.max(F.when(~F.col("whole"), F.col("confirmed"))).over(same)
+    paragraph = F.max(F.when(F.col("whole"), F.col("confirmed"))).over(same)
+    by_paragraph = paragraph.isNotNull() & (line.isNull() | (paragraph & ~line))
+    return found.withColumn("by_paragraph", by_paragraph).where("whole = by_paragraph").select(
+        "doc_id", "paragraph", "licence", "probability", "similarity", "confirmed", "notice"
     )

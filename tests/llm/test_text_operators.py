@@ -239,6 +239,34 @@ def test_ordinary_text_with_words_of_notices_hides_none(spark):
     assert len(found) == 2
 
 
+def test_wrapped_licence_notices_are_found(spark, docs):
+    model = licences.LicenceModel(licences.ordinary_paragraphs(docs))
+    texts = [
+        """the ship sails
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software.""",
+        """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# the ship sails""",
+        """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:""",
+        "the ship sails\nAll rights reserved.\nacross the sea",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licences.licence_notices(rows, model).where("confirmed").collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["licence"]) for r in found) == [
+        (0, 2, "mit"), (1, 0, "gpl"), (2, 0, "bsd"), (3, 1, "proprietary"),
+    ]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == 0
