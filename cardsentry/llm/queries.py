@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.llm import (
-    benchmarks, bpe, hosts, html, language, licences, repeats, sharding, simhash, warc,
+    benchmarks, bpe, centroids, hosts, html, language, licences, packing, repeats, sharding,
+    simhash, vector_codes, warc,
 )
 from cardsentry.llm.common import read_documents
-from cardsentry.session import new_work_dir
+from cardsentry.session import new_work_dir, stored
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def rank_file() -> str:
@@ -106,3 +109,42 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices in all documents."""
     docs = read_documents(spark, folder)
     return licences.licence_notices(docs, licences.LicenceModel(licences.ordinary_paragraphs(docs)))
+
+
+def _digest(numbers) -> str:
+    """The SHA-256 of whole numbers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with the clusters' inertia and a digest of their centroids."""
+    found = centroids.cluster_vectors(read_documents(spark, folder, "embeddings").select("vec_id", "embedding"))
+    assigned = stored(found.assigned, "clusters")
+    # One row per cluster.
+    sums = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame(
+        [(c, n, sum(sums.values()), _digest(found.centroids[c].tolist())) for c, n in sums.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string",
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, with its error and that of all embeddings of its label."""
+    found = vector_codes.compress_vectors(read_documents(spark, folder, "embeddings"))
+    coded = stored(found.coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(_digest(found.codebooks.ravel().tolist())).alias("codebooks_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return packing.pack_documents(read_documents(spark, folder), tokenizer, with_ids=False).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
