@@ -12,19 +12,23 @@ sequence together, if there are any.
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from cardsentry.llm.bpe import read_ranks
+from cardsentry.llm.bpe import SPLIT_PATTERN, read_ranks
 from cardsentry.llm.common import slices
 from cardsentry.session import stored
 
@@ -33,7 +37,7 @@ CHUNK = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
 #: White space, by any definition, that ``CHUNK`` doesn't know.
 OTHER_SPACE = re.compile(r"[^\S \t\r\n]")
 #: Distinct chunks whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 #: Bits of a rank within a length, in the keys by which documents find their place.
 RANK_BITS = 48
 
@@ -41,37 +45,38 @@ RANK_BITS = 48
 class ChunkIds(dict):
     """The token ids of chunks of text, as bytes of little-endian 32-bit numbers.
 
-    A byte-level tokenizer never joins what stands before white space with it, so a text's
-    ids are those of its chunks, most of which have been seen before.
+    The split pattern never joins what stands before white space with it, so a text's ids
+    are those of its chunks, most of which have been seen before.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        # It gets single pre-tokens: its own split fails on very long white space.
+        whole = tiktoken.Encoding("pre-tokens", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.merged = whole.encode_ordinary
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = array("I", chain.from_iterable(map(self.merged, self.split(chunk)))).tobytes()
         if len(chunk) <= 100:
             self[chunk] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        if OTHER_SPACE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, CHUNK.findall(text)))
+        chunks = self.split(text) if OTHER_SPACE.search(text) else CHUNK.findall(text)
+        return b"".join(map(self.__getitem__, chunks))
 
 
 @lru_cache(maxsize=1)
-def _chunk_ids(definition: str) -> ChunkIds:
+def _chunk_ids(content: bytes) -> ChunkIds:
     """One for each Python worker, which later tasks use again."""
-    return ChunkIds(definition)
+    return ChunkIds({base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())})
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, size: int, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, rank_file: str, size: int, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
     """Cut every document's ids, with ``end_id`` after them, into pieces of at most ``size``.
 
@@ -80,12 +85,12 @@ def token_pieces(
     ``ids``, and ``task`` and ``rank``, which number the pieces of each length.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_ranks(spark, tokenizer_file).decode())
+    ranks = spark.sparkContext.broadcast(read_ranks(spark, rank_file))
     whole = 4 * size
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, task = _chunk_ids(definition.value).of, TaskContext.get().partitionId()
-        ranks, end = [0] * (size + 1), np.array([end_id], "<u4").tobytes()
+        ids_of, task = _chunk_ids(ranks.value).of, TaskContext.get().partitionId()
+        seen, end = [0] * (size + 1), np.array([end_id], "<u4").tobytes()
         for part in (part for batch in batches for part in slices(batch, 1)):
             rows, pieces = [], []
             for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
@@ -94,8 +99,8 @@ def token_pieces(
                 cuts = [0, *range(len(ids) % whole or whole, len(ids) + 1, whole)]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     length = (b - a) // 4
-                    rows.append((doc_id, piece, a // 4, length, zlib.crc32(ids[a:b]), task, ranks[length]))
-                    ranks[length] += 1
+                    rows.append((doc_id, piece, a // 4, length, zlib.crc32(ids[a:b]), task, seen[length]))
+                    seen[length] += 1
                     pieces.append(ids[a:b])
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
             if with_ids:
@@ -177,10 +182,11 @@ def _tighter_pair(left: np.ndarray, fits: np.ndarray, least: int, most: int) ->
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0, with_ids: bool = True
+    docs: DataFrame, rank_file: str, size: int = 2048, end_id: int = 0, with_ids: bool = True
 ) -> DataFrame:
     """Tokenize whole documents and give every piece its place in a sequence.
 
+    ``rank_file`` has a base64 token and its rank, which is its id, on each line.
     Takes ``doc_id`` and ``text``; other columns are ignored.  Every document ends with
     ``end_id``.  Only documents longer than ``size`` are cut; all their pieces but the first
     fill a sequence.  Returns the columns of ``token_pieces`` but its numbering, and
@@ -189,7 +195,7 @@ def pack_documents(
     NULL and empty texts are one piece with ``end_id`` alone.  Repeated rows and rows without
     an id are packed like any other; an empty table gives an empty result.
     """
-    pieces = stored(token_pieces(docs, tokenizer_file, size, end_id, with_ids), "token-pieces")
+    pieces = stored(token_pieces(docs, rank_file, size, end_id, with_ids), "token-pieces")
     counts = stored(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "token-piece-counts")
     by_length = counts.groupBy("length").agg(F.sum("n").alias("n")).collect()  # one row per length
     of_length = np.zeros(size + 1, np.int64)

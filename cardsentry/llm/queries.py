@@ -16,7 +16,6 @@ from cardsentry.llm.common import read_documents
 from cardsentry.session import new_work_dir, stored
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def rank_file() -> str:
@@ -144,7 +143,6 @@ def vector_codes_by_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return packing.pack_documents(read_documents(spark, folder), tokenizer, with_ids=False).select(
+    return packing.pack_documents(read_documents(spark, folder), rank_file(), with_ids=False).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )

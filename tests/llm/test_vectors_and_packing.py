@@ -173,15 +173,15 @@ def test_plan_fills_as_many_sequences_as_one_by_one():
 
 
 def test_packed_documents_hold_every_token_once(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    plain = Tokenizer.from_file(path)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    plain = Tokenizer.from_file(f"{path}.json")
     plain.encode_special_tokens = True
     rng = random.Random(1)
     words = ["the", "sea's", "schöne", "123", "!?", "\n\n", "  ", "\t x", "a  b", "\x1c", "<|endoftext|>", "漢字"]
     texts = [None, "", " ", "one", "one", " 　 \n", *(" ".join(rng.choices(words, k=n)) for n in range(1, 90))]
     rows = [(i if i % 10 else None, t, i, "x") for i, t in enumerate([*texts, "word " * 500])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int, sequence_id string").repartition(4)
-    packed = packing.pack_documents(docs, path, 64).cache()
+    packed = packing.pack_documents(docs, f"{path}.tiktoken", 64).cache()
     pieces = collections.defaultdict(list)
     for r in sorted(packed.collect(), key=lambda r: r["piece"]):
         assert r["length"] == len(r["ids"]) <= 64 and r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
@@ -197,4 +197,4 @@ def test_packed_documents_hold_every_token_once(spark):
     assert sorted(whole) == list(range(len(whole)))
     for r in packed.collect():
         assert whole[r["sequence_id"]][r["offset"] : r["offset"] + r["length"]] == r["ids"]
-    assert packing.pack_documents(docs.limit(0), path).count() == 0
+    assert packing.pack_documents(docs.limit(0), f"{path}.tiktoken").count() == 0
