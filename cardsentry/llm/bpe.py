@@ -174,24 +174,36 @@ def load_vocabulary(spark: SparkSession, path: str):
     )
 
 
-def _with_column(df: DataFrame, source: str, name: str, kind: str, fill) -> DataFrame:
-    """Append, or replace, a column that ``fill`` makes from the Arrow column ``source``."""
-    df = df.drop(name)
+def _with_columns(df: DataFrame, source: str, kinds: dict[str, str], fill) -> DataFrame:
+    """Append, or replace, the columns that ``fill`` makes from the Arrow column ``source``."""
+    df = df.drop(*kinds)
     at = df.columns.index(source)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = fill(batch.column(at))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, made], names=[*batch.schema.names, name]
+                [*batch.columns, *fill(batch.column(at))], names=[*batch.schema.names, *kinds]
             )
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return of_batches(part for batch in batches for part in slices(batch, at))
 
     sliced = dict(df.dtypes)[source] in ("string", "binary")
-    columns = ", ".join(f"`{c}` {t}" for c, t in df.dtypes)
-    return df.mapInArrow(in_slices if sliced else of_batches, f"{columns}, `{name}` {kind}")
+    columns = ", ".join(f"`{c}` {t}" for c, t in [*df.dtypes, *kinds.items()])
+    return df.mapInArrow(in_slices if sliced else of_batches, columns)
+
+
+def _encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
+    ids, ends = array("i"), [0]
+    for x in texts:
+        ids += codec.encode(x.as_py() or "")
+        ends.append(len(ids))
+    flat = pa.array(np.frombuffer(ids, np.int32) if ids else np.empty(0, np.int32))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+
+
+def _decoded(codec: Codec, ids: pa.ListArray) -> pa.Array:
+    return pa.array([codec.decode(x.tolist()) for x in lists(ids)], pa.binary())
 
 
 def encode(df: DataFrame, vocabulary, text: str = "text", name: str = "token_ids") -> DataFrame:
@@ -201,16 +213,10 @@ def encode(df: DataFrame, vocabulary, text: str = "text", name: str = "token_ids
     ids.  There are no special tokens: their names in a text are ordinary text.
     """
 
-    def fill(texts: pa.Array) -> pa.Array:
-        codec = _codec(*vocabulary.value)
-        ids, ends = array("i"), [0]
-        for x in texts:
-            ids += codec.encode(x.as_py() or "")
-            ends.append(len(ids))
-        flat = pa.array(np.frombuffer(ids, np.int32) if ids else np.empty(0, np.int32))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+    def fill(texts: pa.Array) -> list[pa.Array]:
+        return [_encoded(_codec(*vocabulary.value), texts)]
 
-    return _with_column(df, text, name, "array<int>", fill)
+    return _with_columns(df, text, {name: "array<int>"}, fill)
 
 
 def decode(df: DataFrame, vocabulary, ids: str = "token_ids", name: str = "decoded") -> DataFrame:
@@ -219,8 +225,23 @@ def decode(df: DataFrame, vocabulary, ids: str = "token_ids", name: str = "decod
     An id outside the vocabulary raises an error.
     """
 
-    def fill(column: pa.Array) -> pa.Array:
+    def fill(column: pa.Array) -> list[pa.Array]:
+        return [_decoded(_codec(*vocabulary.value), column)]
+
+    return _with_columns(df, ids, {name: "binary"}, fill)
+
+
+def encode_and_decode(
+    df: DataFrame, vocabulary, text: str = "text", ids: str = "token_ids", decoded: str = "decoded"
+) -> DataFrame:
+    """What ``decode`` gives after ``encode``, in one pass.
+
+    Two passes in one stage keep two Python workers with a vocabulary each for every task.
+    """
+
+    def fill(texts: pa.Array) -> list[pa.Array]:
         codec = _codec(*vocabulary.value)
-        return pa.array([codec.decode(x.tolist()) for x in lists(column)], pa.binary())
+        encoded = _encoded(codec, texts)
+        return [encoded, _decoded(codec, encoded)]
 
-    return _with_column(df, ids, name, "binary", fill)
+    return _with_columns(df, text, {ids: "array<int>", decoded: "binary"}, fill)

@@ -23,7 +23,7 @@ from cardsentry.llm.common import slices
 BUCKETS = 1 << 16
 SUBWORD_LENGTHS = (2, 3, 4)
 UNKNOWN = "und"
-#: Characters hashed at once.  Subwords across a cut in a longer text are not formed.
+#: Characters hashed at once; longer texts are cut between words.
 PIECE_CHARS = 500_000
 
 
@@ -53,12 +53,24 @@ def _subwords(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield at, (code[at] * np.uint32(0x85EBCA6B)) >> np.uint32(16)
 
 
+def _cut_between_words(text: str) -> Iterator[str]:
+    """Parts of about ``PIECE_CHARS``; all but the first begin with a character that is no letter."""
+    start = 0
+    while len(text) - start > PIECE_CHARS:
+        end = start + PIECE_CHARS
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        yield text[start:end]
+        start = end
+    if start < len(text) or not text:
+        yield text[start:]
+
+
 def _pieces(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
     """Runs of whole texts or parts of long ones, with the numbers of the texts."""
     owners, run, size = [], [], 0
     for i, text in enumerate(texts):
-        for k in range(0, len(text) or 1, PIECE_CHARS):
-            part = text[k : k + PIECE_CHARS]
+        for part in _cut_between_words(text):
             if run and size + len(part) > PIECE_CHARS:
                 yield owners, run
                 owners, run, size = [], [], 0

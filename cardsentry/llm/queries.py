@@ -42,7 +42,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that these decode to."""
     vocabulary = bpe.load_vocabulary(spark, rank_file())
     docs = read_documents(spark, folder).select("doc_id", "text")
-    tokens = bpe.decode(bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    tokens = bpe.encode_and_decode(docs, vocabulary)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return tokens.select(
         "doc_id",

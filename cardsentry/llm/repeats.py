@@ -258,9 +258,11 @@ def _placed(docs: DataFrame) -> DataFrame:
     return docs.withColumn(PLACE, place)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Append ``kept``, the bytes left of each whole text, and ``removed``, the spans taken out.
 
+    With ``whole_characters``, ``kept`` is text: a character that a span cuts in two goes whole.
+
     ``removed`` is an array of (start, end) byte positions, in order and apart.  Nothing
     is taken from texts under 100 bytes; a NULL text counts as empty.  Documents with a
     NULL ``doc_id`` come last.  Rows that share a ``doc_id`` are separate documents,
@@ -293,13 +295,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     for s in gone:
                         left.append(text[end : s["start"]])
                         end = s["end"]
-                    kept.append(b"".join([*left, text[end:]]))
+                    left.append(text[end:])
+                    if whole_characters:
+                        kept.append("".join(piece.decode(errors="ignore") for piece in left))
+                    else:
+                        kept.append(b"".join(left))
                     removed.append(gone)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(k) for k in kept_columns), pa.array(kept, pa.binary()),
+                    [*(part.column(k) for k in kept_columns), pa.array(kept, pa.string() if whole_characters else pa.binary()),
                      pa.array(removed, span_type)],
                     names=names,
                 )
 
     types = ", ".join(f"`{c}` {t}" for c, t in docs.drop("kept", "removed").dtypes)
-    return rows.mapInArrow(cut, f"{types}, kept binary, removed array<struct<start: long, end: long>>")
+    kind = "string" if whole_characters else "binary"
+    return rows.mapInArrow(cut, f"{types}, kept {kind}, removed array<struct<start: long, end: long>>")

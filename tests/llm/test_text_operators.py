@@ -121,13 +121,28 @@ def test_languages_of_held_out_texts(docs, rows):
     texts = [(i, prose(rng, lang, 30), lang) for i, lang in enumerate(PROSE)]
     held_out = docs.sparkSession.createDataFrame([*texts, (7, None, ""), (8, "12 !", "")], "doc_id long, text string, own string")
     got = by_id(language.identify(held_out, model))
-    assert [got[i]["lang_pred"] for i in (7, 8)] == ["und", "und"]
+    assert [got[i]["lang_pred"] for i in (0, 1, 2, 7, 8)] == ["en", "de", "fr", "und", "und"]
     assert all(0 <= r["score"] <= 1 for r in got.values())
     assert got[7]["lang_rejected"] and got[8]["lang_rejected"]
     assert language.train(docs.limit(0), F.lit(True)) is None
     assert by_id(language.identify(held_out, None))[0]["lang_pred"] == "und"
 
 
+def test_long_texts_are_cut_between_words(monkeypatch):
+    text = "  ".join(PROSE.values()) * 3 + "x" * 40
+    whole = [a.tolist() for a in language.subword_counts(text)]
+    monkeypatch.setattr(language, "PIECE_CHARS", 7)
+    assert [a.tolist() for a in language.subword_counts(text)] == whole
+
+
+def test_a_cut_leaves_whole_characters(spark):
+    shared = "".join(map(chr, range(0xE0, 0xFF))) + "0123456789abcdefghijklmnopqrstuvwxyzA"  # 99 bytes
+    rows = [(1, f"a{shared}à"), (2, f"�b{shared}â�")]  # the last letters share their first byte
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r["doc_id"]: r["kept"] for r in repeats.remove_repeats(df, whole_characters=True).collect()}
+    assert kept == {1: rows[0][1], 2: "�b�"}
+
+
 def test_tokens_equal_the_public_encoder(spark, docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     vocabulary = bpe.load_vocabulary(spark, path)
@@ -137,6 +152,7 @@ def test_tokens_equal_the_public_encoder(spark, docs, rows):
     odd = [(1000, "we'll  see 　x \x1c y <|endoftext|> \r\n\r\n", *rows[0][2:]), (1001, "日本語 👩‍👩‍👧", *rows[0][2:])]
     both = docs.unionByName(spark.createDataFrame(odd, SCHEMA))
     got = by_id(bpe.decode(bpe.encode(both, vocabulary), vocabulary))
+    assert by_id(bpe.encode_and_decode(both, vocabulary)) == got
     for doc_id, text, *_ in [*rows, *odd]:
         assert got[doc_id]["token_ids"] == public.encode_ordinary(text or "")
         assert bytes(got[doc_id]["decoded"]) == (text or "").encode()
