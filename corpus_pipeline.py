@@ -56,11 +56,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     A character that a passage's end cuts in two goes as a whole.  Documents stay, also
     those with nothing left.
     """
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    )
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.col("kept"))
     rows, names = _others_apart(docs)
-    cleaned = repeats.remove_repeats(rows).withColumn("text", text)
+    cleaned = repeats.remove_repeats(rows, whole_characters=True).withColumn("text", text)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn(
             "n_chars", F.when(F.size("removed") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
@@ -78,7 +76,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Append the token ids of every text, and whether they decode to the text again."""
     vocabulary = bpe.load_vocabulary(spark, queries.rank_file())
-    encoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    encoded = bpe.encode_and_decode(docs, vocabulary)
     same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return encoded.withColumn("round_trip", same).drop("decoded", "text")
 
