@@ -1,15 +1,11 @@
 """Amount probing: a rejection, then smaller attempts on the card within 20 minutes.
 
-The rule is a range self-join on one card.  Joining on the card alone would
-compare every pair of a card's transactions, which is quadratic in a busy
-card's whole history and puts the card in one task.  Instead time is cut
-into buckets as wide as the window: an anchor at time ``t`` in bucket ``k``
-can only reach followers in buckets ``k`` and ``k + 1``, so each anchor is
-emitted into both buckets and the join key becomes ``(card, bucket)``.  Work
-then follows the number of transactions per card per 40 minutes, and
-adaptive execution can split a skewed bucket like any other join partition.
-Each (anchor, follower) pair is produced exactly once, because followers sit
-in one bucket only.
+Chains are found by counting each rejection's followers in the card's order of time, see
+:mod:`cardsentry.operators.follower_counts`, never by pairing them up.  Only the members
+of chains that qualify are listed pair by pair.  For that, and to find the successes after
+a chain's start, time is cut into buckets as wide as the window: what starts in bucket
+``k`` can only reach buckets ``k`` and ``k + 1``, so it is emitted into both and the join
+key becomes ``(card, bucket)``.
 """
 
 from __future__ import annotations
@@ -18,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import epoch_micros
+from cardsentry.operators.follower_counts import follower_counts
 from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
 
 WINDOW_MINUTES = 20
@@ -38,8 +35,10 @@ def _two_buckets(df: DataFrame) -> DataFrame:
     return df.withColumn("bucket", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)))
 
 
-def probing_pairs(fact: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Every (anchor, follower) pair of the rule, one row each.
+def probing_pairs(
+    fact: DataFrame, window_minutes: int = WINDOW_MINUTES, anchors: DataFrame | None = None
+) -> DataFrame:
+    """Every (anchor, follower) pair of the rule, one row each; only those of ``anchors``, if given.
 
     An anchor is a transaction whose result is exactly ``REJECT``.  Its
     followers are the card's other transactions from the anchor's time to
@@ -50,8 +49,9 @@ def probing_pairs(fact: DataFrame, window_minutes: int = WINDOW_MINUTES) -> Data
     """
     window_us = window_minutes * 60 * 1_000_000
     tx = _bucketed(fact, window_us)
+    starts = tx if anchors is None else _bucketed(anchors, window_us)
     anchors = _two_buckets(
-        tx.where(F.col("oper_result") == RESULT_REJECT).select(
+        starts.where(F.col("oper_result") == RESULT_REJECT).select(
             "card_num",
             "bucket",
             F.col("trans_id").alias("a_id"),
@@ -94,16 +94,12 @@ def probing_chains(
     stand before it, a success counts against the chain unless it is that
     one copy.
     """
-    pairs = probing_pairs(fact, window_minutes).select(
-        "card_num", "start_time", "f_ts", "f_id",
-        F.coalesce(F.col("f_result") == RESULT_SUCCESS, F.lit(False)).alias("f_success"),
-    )
-    chains = pairs.groupBy("card_num", "start_time").agg(
-        F.count(F.lit(1)).alias("chain_len"),
-        F.count_if("f_success").alias("successes"),
-        F.max(F.struct("f_ts", "f_id", "f_success")).alias("last"),
+    chains = follower_counts(fact, window_minutes).groupBy("card_num", "start_time").agg(
+        F.sum("followers").alias("chain_len"),
+        F.sum("successes").alias("successes"),
+        F.max(F.struct("last_ts", "last_id", "last_success")).alias("last"),
     )
-    early_successes = F.col("successes") - F.when(F.col("last.f_success"), 1).otherwise(0)
+    early_successes = F.col("successes") - F.when(F.col("last.last_success"), 1).otherwise(0)
     return chains.where((F.col("chain_len") >= min_followers) & (early_successes == 0)).select(
         "card_num", "start_time", F.col("chain_len").cast("bigint").alias("chain_len")
     )
@@ -119,9 +115,10 @@ def probing_chain_members(
     the follower's id, time, amount and result.  Joined on the chain key,
     so no chain is gathered into one row or task.
     """
-    pairs = probing_pairs(fact, window_minutes)
     chains = probing_chains(fact, window_minutes, min_followers)
-    return pairs.join(chains, ["card_num", "start_time"]).select(
+    starts = chains.select("card_num", F.col("start_time").alias("trans_date"))
+    anchors = fact.where(F.col("oper_result") == RESULT_REJECT).join(starts, ["card_num", "trans_date"], "left_semi")
+    return probing_pairs(fact, window_minutes, anchors).join(chains, ["card_num", "start_time"]).select(
         "card_num",
         "start_time",
         "chain_len",

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import traceback
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -33,7 +33,7 @@ from cardsentry.operators.facts import (
     load_new_transactions,
     transaction_rejects,
 )
-from cardsentry.operators.fraud import new_report_rows, terminal_cities
+from cardsentry.operators.fraud import new_report_rows, terminal_cities, union_hits
 from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.scd2 import apply_snapshot, empty_history
 from cardsentry.operators.staging import (
@@ -41,7 +41,9 @@ from cardsentry.operators.staging import (
     stage_terminal_snapshots,
     typed_transactions,
 )
+from cardsentry.plans.changes import changed_hours, hits_of_changes, mark_changed
 from cardsentry.plans.evaluation import rule_hits
+from cardsentry.plans.rules import Rule, RunState
 from cardsentry.schemas import (
     ACCOUNTS,
     AUDIT,
@@ -230,13 +232,15 @@ def daily_batch_run(
     batch_date: dt.date,
     on_step: Callable[[dt.date, str], None] | None = None,
     committed_dates: list[dt.date] | None = None,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Run one business date end to end and return the report rows it appended.
 
     Nothing happens for a date that is incomplete or already in the ledger.
     ``on_step`` is called with the date and step name after each step's
     writes are committed.  ``committed_dates`` saves reading the ledger when
-    the caller already knows it.  A date before one that is already loaded is
+    the caller already knows it.  The hits of further ``rules`` are reported
+    like those of the built-in ones.  A date before one that is already loaded is
     refused: :func:`replay_all_batches` brings the later ones up to date too.
     """
     empty = spark.createDataFrame([], REPORT)
@@ -306,6 +310,7 @@ def daily_batch_run(
 
     def build_report() -> None:
         fact = warehouse.read("dwh_fact_transactions", committed, through=batch_date)
+        new = warehouse.read("dwh_fact_transactions", through=batch_date)
         listing = blacklist_listing(warehouse.read("stg_passport_blacklist", committed, through=batch_date))
         history = warehouse.read("dwh_dim_terminals_hist", through=batch_date)
         chains = owner_chains(
@@ -313,14 +318,28 @@ def daily_batch_run(
             warehouse.read_master("card_holders"),
         )
         prior = warehouse.read("rep_fraud", committed)
-        # The identities feed every rule branch; they are dimension-sized, so
-        # they are written once per date and read back rather than re-derived
-        # from the master data in each branch.
+        identities, cities = owner_identities(chains, listing), terminal_cities(history)
+        # Kept for each date: the next one compares its own with them.
         identities_path = warehouse.path("work_owner_identities", batch_date)
-        owner_identities(chains, listing).write.mode("overwrite").parquet(identities_path)
-        identities = spark.read.parquet(identities_path)
-        hits = rule_hits(fact, identities, terminal_cities(history), reported=prior)
-        rows = new_report_rows(hits, prior, batch_date + dt.timedelta(days=1))
+        before = warehouse.path("work_owner_identities", committed[-1]) if committed else None
+        if before and warehouse._exists(before):
+            old_cities = terminal_cities(warehouse.read("dwh_dim_terminals_hist", [committed[-1]]))
+            hours_path = warehouse.path("work_changed_hours", batch_date)
+            run_together(
+                lambda: mark_changed(identities, spark.read.parquet(before)).write.mode("overwrite").parquet(
+                    identities_path
+                ),
+                lambda: changed_hours(fact, new, cities, old_cities).write.mode("overwrite").parquet(hours_path),
+            )
+            hits = hits_of_changes(
+                fact, new, spark.read.parquet(hours_path), spark.read.parquet(identities_path), cities, prior
+            )
+        else:
+            identities.write.mode("overwrite").parquet(identities_path)
+            hits = rule_hits(fact, spark.read.parquet(identities_path), cities, reported=prior)
+        state = RunState(fact, new, chains, listing, history)
+        own = [rule.find(state).withColumn("event_type", F.lit(rule.label)) for rule in rules]
+        rows = new_report_rows(union_hits([hits, *own]), prior, batch_date + dt.timedelta(days=1))
         warehouse.write(rows, "rep_fraud", batch_date)
 
     actions = {
@@ -404,6 +423,7 @@ def replay_all_batches(
     feeds: RawTables,
     warehouse: Warehouse,
     on_step: Callable[[dt.date, str], None] | None = None,
+    rules: Sequence[Rule] = (),
 ) -> DataFrame:
     """Run the daily job for every date that is due, oldest first.
 
@@ -419,7 +439,7 @@ def replay_all_batches(
             warehouse.reopen(d)
     done = [d for d in done if d not in due]
     for d in due:
-        daily_batch_run(spark, feeds, warehouse, d, on_step, committed_dates=done)
+        daily_batch_run(spark, feeds, warehouse, d, on_step, committed_dates=done, rules=rules)
         done.append(d)
     return read_report(warehouse)
 

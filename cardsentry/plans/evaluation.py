@@ -36,10 +36,19 @@ def rule_hits(
     exactly the same.
     """
     if reported is not None:
-        identities = _with_reported_flags(identities, reported)
-    documents = document_rule_hits(
+        identities = with_reported_flags(identities, reported)
+    return union_hits([document_hits(fact, identities), behaviour_hits(fact, identities, cities)])
+
+
+def document_hits(fact: DataFrame, identities: DataFrame) -> DataFrame:
+    """Hits of the rules that look at one transaction and its card's documents."""
+    return document_rule_hits(
         _for_rules(fact, identities, DOCUMENT_RULES), _open_for(identities, DOCUMENT_RULES)
     )
+
+
+def behaviour_hits(fact: DataFrame, identities: DataFrame, cities: DataFrame) -> DataFrame:
+    """Hits of the rules that look at several transactions of a card within an hour."""
     mc_ids = _open_for(identities, (RULE_MULTI_CITY,))
     mc_fact = _for_rules(fact, identities, (RULE_MULTI_CITY,))
     multi_city = fraud_multi_city(mc_fact, multi_city_hours(mc_fact, cities), mc_ids)
@@ -49,14 +58,15 @@ def rule_hits(
         _open_for(identities, (RULE_AMOUNT_PROBING,)),
         RULE_AMOUNT_PROBING,
     )
-    return union_hits([documents, multi_city, probing])
+    return union_hits([multi_city, probing])
 
 
 def _done(rule: str) -> str:
     return f"__done_{rule}"
 
 
-def _with_reported_flags(identities: DataFrame, reported: DataFrame) -> DataFrame:
+def with_reported_flags(identities: DataFrame, reported: DataFrame) -> DataFrame:
+    """Identities with a flag for each rule that their passport is already reported for."""
     per_passport = reported.groupBy("passport").agg(
         *[F.max(F.col("event_type") == r).alias(_done(r)) for r in RULES]
     )

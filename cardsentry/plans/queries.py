@@ -37,6 +37,7 @@ from cardsentry.plans import daily
 from cardsentry.plans.deliveries import load_delivered_files, terminals_in, transactions_in
 from cardsentry.plans.evaluation import hits_missing_from, rule_hits
 from cardsentry.plans.history import build_terminal_history
+from cardsentry.plans.rules import UNKNOWN_TERMINAL
 from cardsentry.schemas import (
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
@@ -632,6 +633,12 @@ def replay_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     return daily.read_report(_replayed(spark, t, "replay_all_batches"))
 
 
+def report_with_own_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed report with a sixth rule: transactions on terminals that no snapshot has listed."""
+    wh = daily.Warehouse(spark, new_work_dir(spark, "report_with_own_rule"))
+    return daily.replay_all_batches(spark, raw(spark, folder), wh, rules=[UNKNOWN_TERMINAL])
+
+
 def daily_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     """The report rows appended by the run of 5 March 2021, after all earlier complete dates."""
     t = raw(spark, folder)

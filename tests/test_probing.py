@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from cardsentry.operators import follower_counts
+from cardsentry.operators.follower_counts import count_smaller, last_smaller
 from cardsentry.operators.probing import (
     probing_chain_members,
     probing_chains,
@@ -186,3 +190,42 @@ def test_chain_members_hand_made(spark):
 def test_chain_members_match_brute_force(spark, evs):
     rows = [(f"t{i:03d}", card, s, amt, res) for i, (card, s, amt, res) in enumerate(evs)]
     assert _spark_members(spark, rows) == brute_force_members(rows)
+
+
+def test_counting_in_runs_matches_brute_force():
+    rng = np.random.default_rng(11)
+    for n, most in ((1, 1), (7, 3), (200, 5), (300, 1_000)):
+        values = rng.integers(0, most, n)
+        start, limit = rng.integers(0, n, 400), rng.integers(0, most, 400)
+        end = rng.integers(start, n + 1)
+        runs = list(zip(start, end, limit))
+        assert count_smaller(values, start, end, limit).tolist() == [(values[a:b] < x).sum() for a, b, x in runs]
+        last = last_smaller(values, end, limit).tolist()
+        assert last == [max(np.flatnonzero(values[:b] < x), default=-1) for _, b, x in runs]
+
+
+def test_blocks_end_between_cards(spark, monkeypatch):
+    rows = [r for name, spec, _ in CASES for r in _case(spec, name)]
+    monkeypatch.setattr(follower_counts, "BLOCK_ROWS", 2)
+    assert _spark_result(spark, rows) == brute_force(rows)
+
+
+def test_dense_attempts_of_one_card_are_counted(spark):
+    """100,000 attempts within 20 minutes, beside quiet cards."""
+    n = 100_000
+    # Amounts fall with time and every tenth attempt is rejected; none succeeds but the last.
+    busy = spark.range(n).select(
+        F.format_string("t%06d", "id").alias("trans_id"), F.lit("busy").alias("card_num"),
+        F.expr("timestamp_ntz'2021-03-01 10:00:00' + make_dt_interval(0, 0, 0, id * 0.01)").alias("trans_date"),
+        (F.lit(n) - F.col("id")).cast("decimal(18,2)").alias("amt"),
+        F.when(F.col("id") == n - 1, "SUCCESS").when(F.col("id") % 10 == 0, "REJECT").otherwise("reject").alias("oper_result"),
+    )
+    quiet = _fact(spark, [r for name, spec, _ in CASES for r in _case(spec, name)])
+    chains = {(r["card_num"], r["start_time"]): r["chain_len"] for r in probing_chains(
+        busy.unionByName(quiet.select(busy.columns))
+    ).collect()}
+    assert {k: v for k, v in chains.items() if k[0] != "busy"} == {
+        (r["card_num"], r["start_time"]): r["chain_len"] for r in probing_chains(quiet).collect()
+    }
+    found = sorted((start, length) for (card, start), length in chains.items() if card == "busy")
+    assert [length for _, length in found] == [n - 1 - i for i in range(0, n - 3, 10)]
