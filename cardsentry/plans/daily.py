@@ -18,8 +18,10 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -35,7 +37,7 @@ from cardsentry.operators.facts import (
 )
 from cardsentry.operators.fraud import new_report_rows, terminal_cities, union_hits
 from cardsentry.operators.owners import owner_chains, owner_identities
-from cardsentry.operators.scd2 import apply_snapshot, empty_history
+from cardsentry.operators.scd2 import apply_snapshot, empty_history, is_open
 from cardsentry.operators.staging import (
     stage_blacklist,
     stage_terminal_snapshots,
@@ -120,11 +122,27 @@ TABLES = {
 MASTER = {"cards": CARDS, "accounts": ACCOUNTS, "card_holders": CARD_HOLDERS}
 
 
-def run_together(*jobs: Callable[[], None]) -> None:
+def run_together(*jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs from parallel threads so small writes overlap."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        for f in [pool.submit(j) for j in jobs]:
-            f.result()
+        return [f.result() for f in [pool.submit(j) for j in jobs]]
+
+
+class RowCount:
+    """Counts the rows that pass one point of a job, or those that meet a condition, as it runs."""
+
+    def __init__(self, condition: Column | None = None):
+        self.seen, self.condition = Observation(), F.lit(True) if condition is None else condition
+
+    def on(self, df: DataFrame) -> DataFrame:
+        return df.observe(self.seen, F.count_if(self.condition).alias("rows"))
+
+    def get(self) -> int:
+        """The count, once the job has run."""
+        try:
+            return self.seen.get["rows"]
+        except Py4JJavaError:  # Spark ran nothing, as it saw in the plan that there are no rows
+            return 0
 
 
 @dataclass
@@ -255,6 +273,7 @@ def daily_batch_run(
     committed = [d for d in ledger if d < batch_date]
     run_id = uuid.uuid4().hex
     audit: list[tuple] = []
+    counts: dict[str, list[tuple]] = {}
 
     def load_master() -> None:
         run_together(
@@ -268,47 +287,62 @@ def daily_batch_run(
             ]
         )
 
-    def stage() -> None:
-        run_together(
-            lambda: warehouse.write(
-                typed_transactions(_feed_rows(feeds.txn_feed, files[FEED_TRANSACTIONS])).drop("batch_date"),
-                "stg_transactions", batch_date,
+    def stage() -> list[tuple]:
+        def fill(table: str, feed: DataFrame, names: Iterable[str], staged_by: Callable, valid: Column | None = None) -> tuple:
+            delivered, staged = RowCount(), RowCount(valid)
+            rows = staged_by(delivered.on(_feed_rows(feed, names)))
+            warehouse.write(staged.on(rows.drop("batch_date")), table, batch_date)
+            return table, delivered.get(), staged.get()
+
+        return run_together(
+            lambda: fill(
+                "stg_transactions", feeds.txn_feed, files[FEED_TRANSACTIONS], typed_transactions,
+                F.col("reject_reason").isNull(),
             ),
-            lambda: warehouse.write(
-                stage_terminal_snapshots(_feed_rows(feeds.terminal_snapshots, files[FEED_TERMINALS])),
-                "stg_terminals", batch_date,
+            lambda: fill(
+                "stg_terminals", feeds.terminal_snapshots, files[FEED_TERMINALS], stage_terminal_snapshots
             ),
-            lambda: warehouse.write(
-                stage_blacklist(_feed_rows(feeds.blacklist_feed, files[FEED_BLACKLIST])),
-                "stg_passport_blacklist", batch_date,
+            lambda: fill(
+                "stg_passport_blacklist", feeds.blacklist_feed, files[FEED_BLACKLIST], stage_blacklist
             ),
         )
 
-    def load_facts() -> None:
+    def taken_in(table: str) -> int:
+        """What the staging step of this run put into ``table``."""
+        return next(out for name, _, out in counts[STEPS[2]] if name == table)
+
+    def load_facts() -> list[tuple]:
         typed = warehouse.read("stg_transactions", through=batch_date)
         fact = warehouse.read("dwh_fact_transactions", committed)
         staged_bl = warehouse.read("stg_passport_blacklist", through=batch_date)
         known = warehouse.read("dwh_fact_passport_blacklist", committed)
         new_bl = load_blacklist(staged_bl).join(known.select("passport_num"), "passport_num", "left_anti")
+        loaded, listed = RowCount(), RowCount()
         run_together(
             lambda: warehouse.write(
-                load_new_transactions(typed, fact).drop("batch_date"), "dwh_fact_transactions", batch_date
+                loaded.on(load_new_transactions(typed, fact).drop("batch_date")), "dwh_fact_transactions", batch_date
             ),
             lambda: warehouse.write(
                 transaction_rejects(typed).drop("batch_date"), "dwh_fact_transaction_rejects", batch_date
             ),
-            lambda: warehouse.write(new_bl, "dwh_fact_passport_blacklist", batch_date),
+            lambda: warehouse.write(listed.on(new_bl), "dwh_fact_passport_blacklist", batch_date),
         )
+        return [
+            ("dwh_fact_transactions", taken_in("stg_transactions"), loaded.get()),
+            ("dwh_fact_passport_blacklist", taken_in("stg_passport_blacklist"), listed.get()),
+        ]
 
-    def update_history() -> None:
+    def update_history() -> list[tuple]:
         prior = (
             warehouse.read("dwh_dim_terminals_hist", [committed[-1]]).drop("batch_date")
             if committed else empty_history(spark)
         )
         snapshot = warehouse.read("stg_terminals", through=batch_date)
-        warehouse.write(apply_snapshot(prior, snapshot, batch_date), "dwh_dim_terminals_hist", batch_date)
+        still_open = RowCount(is_open())
+        warehouse.write(still_open.on(apply_snapshot(prior, snapshot, batch_date)), "dwh_dim_terminals_hist", batch_date)
+        return [("dwh_dim_terminals_hist", taken_in("stg_terminals"), still_open.get())]
 
-    def build_report() -> None:
+    def build_report() -> list[tuple]:
         fact = warehouse.read("dwh_fact_transactions", committed, through=batch_date)
         new = warehouse.read("dwh_fact_transactions", through=batch_date)
         listing = blacklist_listing(warehouse.read("stg_passport_blacklist", committed, through=batch_date))
@@ -340,7 +374,9 @@ def daily_batch_run(
         state = RunState(fact, new, chains, listing, history)
         own = [rule.find(state).withColumn("event_type", F.lit(rule.label)) for rule in rules]
         rows = new_report_rows(union_hits([hits, *own]), prior, batch_date + dt.timedelta(days=1))
-        warehouse.write(rows, "rep_fraud", batch_date)
+        reported = RowCount()
+        warehouse.write(reported.on(rows), "rep_fraud", batch_date)
+        return [("rep_fraud", None, reported.get())]
 
     actions = {
         STEPS[0]: load_master,
@@ -353,15 +389,15 @@ def daily_batch_run(
     for step_no, name in enumerate(STEPS, start=1):
         started = dt.datetime.now()
         try:
-            actions[name]()
+            counts[name] = actions[name]() or []
             if on_step is not None:
                 on_step(batch_date, name)
         except Exception as exc:
             message = f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc()
-            audit.append((step_no, name, "failed", started, dt.datetime.now(), message))
+            audit.append((step_no, name, "failed", started, dt.datetime.now(), message, []))
             _write_audit(spark, warehouse, batch_date, run_id, audit)
             raise
-        audit.append((step_no, name, "success", started, dt.datetime.now(), None))
+        audit.append((step_no, name, "success", started, dt.datetime.now(), None, counts[name]))
     _write_audit(spark, warehouse, batch_date, run_id, audit)
     _write_ledger(spark, feeds, warehouse, files, batch_date)
     return warehouse.read("rep_fraud", through=batch_date).select(*REPORT_COLUMNS)
@@ -378,7 +414,8 @@ def _write_ledger(
 ) -> None:
     names = [n for ns in files.values() for n in ns]
     counts = (
-        _feed_rows(feeds.txn_feed, names).select("file_name")
+        # Staging keeps every row of the transaction files, which are the largest.
+        warehouse.read("stg_transactions", through=batch_date).select("file_name")
         .unionByName(_feed_rows(feeds.terminal_snapshots, names).select("file_name"))
         .unionByName(_feed_rows(feeds.blacklist_feed, names).select("file_name"))
         .groupBy("file_name")
@@ -462,3 +499,12 @@ def read_audit(warehouse: Warehouse) -> DataFrame:
         .option("basePath", warehouse.path("metadata"))
         .parquet(warehouse.path("metadata"))
     )
+
+
+def read_row_counts(warehouse: Warehouse) -> DataFrame:
+    """The row counts of each loaded date's last complete run, one row per table."""
+    steps = read_audit(warehouse).where(F.col("batch_date").isin(warehouse.ledger_dates()))
+    last = steps.where((F.col("process_name") == STEPS[-1]) & (F.col("status") == "success")).groupBy(
+        "batch_date"
+    ).agg(F.max_by("run_id", "end_time").alias("run_id"))
+    return steps.join(last, ["batch_date", "run_id"]).select("batch_date", "process_name", F.inline("row_counts"))

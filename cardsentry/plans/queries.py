@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import date_literal, without_spaces
-from cardsentry.operators import analytics, blacklist, facts, fraud, inspection, quality, scd2
+from cardsentry.operators import analytics, blacklist, facts, fraud, inspection, quality, quarantine, scd2
 from cardsentry.operators.batches import batch_completeness as _completeness
 from cardsentry.operators.batches import complete_dates
 from cardsentry.operators.batches import scan_dated_batch as _scan
 from cardsentry.operators.card_activity import common_purchase_points as _purchase_points
 from cardsentry.operators.card_activity import transaction_features as _features
+from cardsentry.operators.evidence import case_evidence
 from cardsentry.operators.linked_holders import linked_holder_groups as _holder_groups
 from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.owners import transaction_owners as _owners
@@ -186,8 +188,16 @@ def stage_blacklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows that cannot enter the fact, with the reason."""
-    return facts.transaction_rejects(typed_transactions(raw(spark, folder).txn_feed))
+    """Feed rows that cannot enter the fact, with the reason, from the rejects table beside it."""
+    rejects = facts.transaction_rejects(typed_transactions(raw(spark, folder).txn_feed))
+    path = f"{new_work_dir(spark, 'transaction_rejects')}/dwh_fact_transaction_rejects"
+    replace_batches(rejects, path)
+    return spark.read.schema(rejects.schema).parquet(path).select(*rejects.columns)
+
+
+def replace_batches(rows: DataFrame, path: str) -> None:
+    """Write each batch date's rows in place of those it wrote before; other dates' stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
 
 
 def redelivered_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -214,6 +224,20 @@ def load_master_data(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(t.card_holders.schema).parquet(f"{work}/card_holders")
 
 
+def quarantine_master_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Master rows with missing or contradictory keys or overlong text, held back with the reasons."""
+    t, work = raw(spark, folder), new_work_dir(spark, "quarantine_master_data")
+    found = []
+    for name, table, key in (
+        ("cards", t.cards, "card_num"), ("accounts", t.accounts, "account"), ("card_holders", t.card_holders, "client_id"),
+    ):
+        judged = stored(quarantine.judged_rows(table, key), name)
+        quarantine.write_judged(judged, f"{work}/{name}", f"{work}/{name}_quarantine")
+        held_back = spark.read.schema(judged.schema).parquet(f"{work}/{name}_quarantine")
+        found.append(quarantine.held_back_by_key(held_back, name, key))
+    return reduce(DataFrame.unionByName, found)
+
+
 def append_new_transactions(spark: SparkSession, staged: DataFrame, fact_path: str) -> DataFrame:
     """Append ids not yet in the fact at ``fact_path``; conflicting ids go to a rejects table.
 
@@ -224,7 +248,7 @@ def append_new_transactions(spark: SparkSession, staged: DataFrame, fact_path: s
     existing = _read_or_empty(spark, fact_path, FACT_TRANSACTIONS)
     new = facts.loaded_from_versions(versions).join(existing.select("trans_id"), "trans_id", "left_anti")
     new.write.mode("append").partitionBy("batch_date").parquet(fact_path)
-    facts.conflicts_from_versions(versions).write.mode("overwrite").parquet(f"{fact_path}_conflicts")
+    replace_batches(facts.conflicts_from_versions(versions), f"{fact_path}_conflicts")
     return spark.read.schema(FACT_TRANSACTIONS).parquet(fact_path)
 
 
@@ -368,12 +392,27 @@ def linked_holder_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The fraud report from one evaluation over all data, appended to an empty report."""
-    t = raw(spark, folder)
     path = f"{new_work_dir(spark, 'fraud_report')}/rep_fraud"
-    fraud.new_report_rows(_hits(t), None, REPORT_DT).write.parquet(path)
+    return append_to_report(_hits(raw(spark, folder)), path, REPORT_DT)
+
+
+def append_to_report(hits: DataFrame, path: str, report_dt: dt.datetime) -> DataFrame:
+    """Append the latest hit of each pair that the report at ``path`` lacks; returns the report."""
+    spark = hits.sparkSession
+    reported = _read_or_empty(spark, path, REPORT)
+    fraud.new_report_rows(hits, reported, report_dt).write.mode("append").parquet(path)
     return spark.read.schema(REPORT).parquet(path).select(*REPORT_COLUMNS)
 
 
+def fraud_case_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """For every row of the fraud report, the transactions that prove it."""
+    t = raw(spark, folder)
+    fact, identities = stored_fact(spark, t), stored(_identities(t), "owner_identities")
+    hits = stored(rule_hits(fact, identities, fraud.terminal_cities(t.terminal_snapshots)), "hits")
+    chains = stored(_chains(fact), "probing_chains")
+    return case_evidence(fact, hits, identities, chains, inspection.terminal_city_set(t.terminal_snapshots))
+
+
 def delivered_through(t: RawTables, through: dt.date) -> RawTables:
     """The raw inputs as known after the daily runs up to ``through``.
 
@@ -713,6 +752,11 @@ def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy("batch_date", "step_no")
 
 
+def run_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each step of every daily run took in, and what became of them."""
+    return daily.read_row_counts(_replayed(spark, raw(spark, folder), "run_row_counts"))
+
+
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The consumed feed files of a replay, each recorded once."""
     t = raw(spark, folder)

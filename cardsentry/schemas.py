@@ -105,9 +105,11 @@ REPORT = _schema(
     ("event_dt", TS), ("passport", S), ("fio", S), ("phone", S), ("event_type", S),
     ("report_dt", TS),
 )
+#: For each table that a step fills: the rows it took in, and what became of them.
+ROW_COUNTS = T.ArrayType(_schema(("table_name", S), ("rows_in", T.LongType()), ("rows_out", T.LongType())))
 AUDIT = _schema(
     ("batch_date", D), ("step_no", T.IntegerType()), ("process_name", S), ("status", S),
-    ("start_time", TS), ("end_time", TS), ("error_message", S),
+    ("start_time", TS), ("end_time", TS), ("error_message", S), ("row_counts", ROW_COUNTS),
 )
 LEDGER = _schema(
     ("file_name", S), ("feed", S), ("batch_date", D), ("rows", T.LongType()),

@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.plans import daily
+from cardsentry.operators.staging import stage_transactions
+from cardsentry.plans import daily, queries
 from cardsentry.plans.queries import raw
 from cardsentry.session import new_work_dir
 from tests.helpers import sorted_rows, spark_rows
@@ -101,3 +102,54 @@ def test_stop_and_resume_gives_the_same_report(spark, small_folder, replayed):
     assert sorted_rows(resumed) == sorted_rows(report)
     fact = wh.read("dwh_fact_transactions", wh.ledger_dates())
     assert fact.count() == fact.select("trans_id").distinct().count()
+
+
+def test_row_counts_match_the_tables(spark, replayed):
+    t, wh, report = replayed
+    dates = wh.ledger_dates()
+    counts = {(r["batch_date"], r["table_name"]): (r["rows_in"], r["rows_out"]) for r in daily.read_row_counts(wh).collect()}
+    assert len(counts) == 7 * len(dates) == daily.read_row_counts(wh).count()
+    delivered = {(r["batch_date"], r["feed"]): r["n"] for r in wh.read("ingest_ledger", dates).groupBy(
+        "batch_date", "feed").agg(F.sum("rows").alias("n")).collect()}
+    written = {
+        table: {r["batch_date"]: r["n"] for r in wh.read(table, dates).where(kept).groupBy("batch_date").agg(
+            F.count(F.lit(1)).alias("n")).collect()}
+        for table, kept in (
+            ("stg_transactions", "reject_reason is null"), ("stg_terminals", "true"), ("stg_passport_blacklist", "true"),
+            ("dwh_fact_transactions", "true"), ("dwh_fact_passport_blacklist", "true"), ("rep_fraud", "true"),
+            ("dwh_dim_terminals_hist", "effective_to > timestamp_ntz'2999-01-01 00:00:00' and deleted_flg = 0"),
+        )
+    }
+    feeds = {"stg_transactions": "transactions", "stg_terminals": "terminals", "stg_passport_blacklist": "passport_blacklist"}
+    staged = {
+        "dwh_fact_transactions": "stg_transactions", "dwh_fact_passport_blacklist": "stg_passport_blacklist",
+        "dwh_dim_terminals_hist": "stg_terminals",
+    }
+    for (date, table), (taken_in, out) in counts.items():
+        assert out == written[table].get(date, 0), (date, table)
+        if table in feeds:
+            assert taken_in == delivered[date, feeds[table]]
+        else:
+            assert taken_in == (written[staged[table]].get(date, 0) if table in staged else None)
+
+
+def test_appending_to_a_report_again_adds_nothing(spark, small_folder, tmp_path):
+    hits = spark.createDataFrame(
+        [(f"t{i}", dt.datetime(2021, 3, 1, i), p, "x", "1", "multi_city") for i, p in enumerate(["a", "a", None, "b"])],
+        "trans_id string, event_dt timestamp_ntz, passport string, fio string, phone string, event_type string",
+    )
+    path = str(tmp_path / "report")
+    first = spark_rows(queries.append_to_report(hits.where("passport <> 'b'"), path, dt.datetime(2021, 3, 2)))
+    again = spark_rows(queries.append_to_report(hits, path, dt.datetime(2021, 3, 3)))
+    assert len(first) == 1 and sorted((str(r[1]), r[5].day) for r in again) == [("None", 3), ("a", 2), ("b", 3)]
+
+
+def test_a_later_load_keeps_earlier_conflicts(spark, tmp_path):
+    """Two batches, each with an id whose copies disagree; the rows are made up."""
+    feed = "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string, file_name string"
+    path = str(tmp_path / "fact")
+    for day in ("01", "02"):
+        rows = [(f"id{day}", f"2021-03-{day} 10:00:00", a, "c", "PAYMENT", "SUCCESS", "T", f"transactions_{day}032021_00001.txt") for a in ("1", "2")]
+        queries.append_new_transactions(spark, stage_transactions(spark.createDataFrame(rows, feed)), path)
+    kept = spark.read.parquet(f"{path}_conflicts").select("transaction_id").collect()
+    assert sorted(r[0] for r in kept) == ["id01", "id02"]
