@@ -17,6 +17,7 @@ from cardsentry.plans.queries import raw, scan_delimited, scan_xlsx
 from cardsentry.session import new_work_dir
 from cardsentry.sources.delimited import TRANSACTION_COLUMNS
 from cardsentry.sources.tables import read_table
+from cardsentry.streaming.delivery_folder import FILES, follow_delivery_folder
 from tests.helpers import sorted_rows, spark_rows
 
 
@@ -78,6 +79,25 @@ def test_late_date_ends_as_if_it_had_come_in_time(spark, from_tables):
     assert _state(wh) == want
 
 
+def test_files_may_arrive_in_any_order(spark, small_folder, from_tables, tmp_path):
+    """A later date first, then the rest but one workbook and one text file, then these two."""
+    t, want = from_tables
+    files = read_table(spark, small_folder, "delivered_files").select("file_name", "content").cache()
+    dates = daily.complete_batch_dates(t.feed_files)
+    last = F.coalesce(batch_date_of() == F.lit(dates[-1]), F.lit(False))
+    first = sorted(r[0] for r in files.where(batch_date_of() == F.lit(dates[0])).select("file_name").collect())
+    held = F.col("file_name").isin(
+        [n for n in first if n.startswith("passport")][:1] + [n for n in first if n.startswith("transactions")][-1:]
+    )
+    for arrival in (last, ~last & ~held, held):
+        files.where(arrival).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    wh = daily.Warehouse(spark, new_work_dir(spark, "test-stream"))
+    for _ in range(2):  # going on when nothing new has come changes nothing
+        stream = spark.readStream.schema(FILES).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+        follow_delivery_folder(stream, t.cards, t.accounts, t.card_holders, wh, str(tmp_path / "job"))
+        assert _state(wh) == want
+
+
 def test_report_changes(spark):
     schema = "passport string, event_type string, event_dt int, report_dt int"
     # Made-up pairs; numbers stand for times.
