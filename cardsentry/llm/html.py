@@ -42,6 +42,12 @@ DROPPED_NAMES = frozenset(
     "breadcrumbs pagination sidebar footer masthead share sharing social related recommended "
     "widget comment comments disqus replies toolbar skip".split()
 )
+#: Words that make a part of the page of such a name, as in "related-posts".
+PART_NAMES = frozenset(
+    "area articles bar block box button buttons card cards container content form group inner item "
+    "items link links list panel post posts row section slot text title unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements of running text.  Inside an article they are never taken for a template.
 PROSE = INLINE | frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd td th tr br figcaption".split())
 ARTICLE = ("article", "main")
@@ -113,18 +119,28 @@ class _Tree(HTMLParser):
             if name == "hidden" or name == "role" and value in DROPPED_ROLES:
                 return True
             if name in ("class", "id") and value and (tag not in ARTICLE or self._in_article()):
-                for words in (re.split(r"[^a-z]+", x) for x in value.lower().split()):
-                    # Names like "with-sidebar" are those of the article's own frame.
-                    if words[0] not in ("with", "has", "no") and not DROPPED_NAMES.isdisjoint(words):
-                        return True
+                if any(map(self._names_other_part, value.lower().split())) and not (name == "id" and tag in HEADINGS):
+                    return True
         return False
 
+    def _names_other_part(self, name: str) -> bool:
+        words = set(re.split(r"[^a-z]+", name))
+        if self._in_article():  # ids are often made from what a section says, such as "related-work"
+            words -= PART_NAMES | {""}
+            return bool(words) and words <= DROPPED_NAMES
+        # Names like "with-sidebar" are those of the article's own frame.
+        return not name.startswith(("with-", "has-", "no-")) and not DROPPED_NAMES.isdisjoint(words)
+
     def _in_article(self) -> bool:
         return any(e.tag in ARTICLE for e in self.open)
 
 
 def _articles(root: Element) -> list[Element]:
-    """The page's articles; its main part if it has none, or else the whole page."""
+    """The page's articles; its main part if it has none, or else the whole page.
+
+    Articles that hold less than half of the page's text are teasers or comments: they go,
+    and the story is in the rest.
+    """
     for tag in ARTICLE:
         found, todo = [], [root]
         while todo:
@@ -133,11 +149,19 @@ def _articles(root: Element) -> list[Element]:
                 found.append(element)
             else:
                 todo += [x for x in reversed(element.parts) if isinstance(x, Element) and not x.dropped]
-        if any(isinstance(x, str) and not x.isspace() for top in found for x, _ in _walk(top)):
+        size = sum(map(_text_size, found))
+        if size and 2 * size >= _text_size(root):
             return found
+        if tag == "article":
+            for element in found:
+                element.dropped = True
     return [root]
 
 
+def _text_size(top: Element) -> int:
+    return sum(len("".join(x.split())) for x, _ in _walk(top) if isinstance(x, str))
+
+
 def _walk(root: Element) -> Iterator[tuple[Element | str, bool]]:
     """An element's parts in page order; elements come twice, true when they end."""
     todo: list[tuple[Element | str, bool]] = [(root, False)]
@@ -207,7 +231,7 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
     """The subtrees to remove from each page: ``page_id`` and ``template``, an array of hashes.
 
     A subtree belongs to the template of a host if it is on at least ``least_pages``
-    pages and the share ``least_share`` of all pages of that host.  Pages without
+    pages and the share ``least_share`` of all pages of that host; copies of a page count once.  Pages without
     such a subtree are left out.
     """
 
@@ -215,24 +239,25 @@ def site_templates(pages: DataFrame, least_pages: int = 5, least_share: float =
         for batch in batches:
             for part in slices(batch, 2):
                 rows = [
-                    (page_id.as_py(), host.as_py(), subtree)
-                    for page_id, host, page in zip(*part.columns, strict=True)
+                    (page_id.as_py(), host.as_py(), content.as_py(), subtree)
+                    for page_id, host, page, content in zip(*part.columns, strict=True)
                     for subtree in template_candidates(page.as_py() or "")
                 ]
-                ids, hosts, hashes = zip(*rows, strict=True) if rows else ((), (), ())
+                columns = zip(*rows, strict=True) if rows else ((), (), (), ())
+                kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(hosts, pa.string()), pa.array(hashes, pa.int64())],
-                    names=["page_id", "host", "subtree"],
+                    [pa.array(x, kind) for x, kind in zip(columns, kinds)],
+                    names=["page_id", "host", "content", "subtree"],
                 )
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
-    by_host = pages.select("page_id", host.alias("host"), "html")
+    by_host = pages.select("page_id", host.alias("host"), "html", F.xxhash64("html").alias("content"))
     found = stored(
-        by_host.mapInArrow(candidates, "page_id long, host string, subtree long"), "page-subtrees"
+        by_host.mapInArrow(candidates, "page_id long, host string, content long, subtree long"), "page-subtrees"
     )
-    sizes = by_host.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    sizes = by_host.groupBy("host").agg(F.count_distinct("content").alias("pages"))
     recurring = (
-        found.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
+        found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n"))
         .where(F.col("n") >= least_pages).join(sizes, "host")
         .where(F.col("n") >= least_share * F.col("pages")).select("host", "subtree")
     )

@@ -51,6 +51,24 @@ def test_main_text_of_an_article():
     assert html.main_text("plain &lt;text") == "plain <text"
 
 
+def test_an_article_keeps_what_its_ids_are_made_from():
+    page = """<article><h2 id="cookie-recipes">Cookies</h2><section id="related-work">Others did it too.</section>
+    <div class="related-posts">Read on</div><section id="comments">Nice!</section></article>"""
+    assert html.main_text(page) == "Cookies Others did it too."
+
+
+def test_a_story_beside_teasers():
+    page = "<div><p>{}</p></div><article>Read this too</article><article>And this</article>"
+    assert html.main_text(page.format("A long story. " * 9)) == " ".join(["A long story."] * 9)
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    story = "<div><p>Story {0}</p><p>It goes on {0}</p></div>"
+    rows = [(i, "https://one.example/", story.format(max(i, 5))) for i in range(10)]
+    got = {r["page_id"]: r["text"] for r in html.extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Story {max(i, 5)} It goes on {max(i, 5)}" for i in range(10)}
+
+
 def test_site_templates_are_removed(spark):
     page = "<div><div>Our site, since {}</div><div><p>Story {}</p><p>common</p></div></div>"
     rows = [(i, "https://one.example/x", page.format(1999, i)) for i in range(8)]
@@ -62,9 +80,9 @@ def test_site_templates_are_removed(spark):
 
 
 def test_what_an_article_says_is_no_template(spark):
-    page = "<article><p>Said on every page.</p><div>Share this</div></article>"
-    rows = spark.createDataFrame([(i, "https://one.example/", page) for i in range(9)], PAGES)
-    assert {r["text"] for r in html.extract_text(rows).collect()} == {"Said on every page."}
+    page = "<article><p>Said on every page.</p><p>{}</p><div>Share this</div></article>"
+    rows = spark.createDataFrame([(i, "https://one.example/", page.format(i)) for i in range(9)], PAGES)
+    assert {r["text"] for r in html.extract_text(rows).collect()} == {f"Said on every page. {i}" for i in range(9)}
 
 
 def test_pipeline_on_small_and_odd_tables(spark, small_folder, odd_folder):
