@@ -30,29 +30,24 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that the text holds more than once.
 
-    Every window becomes one long: its hash, with the window's position in the
-    lowest bits.  After sorting, equal windows are neighbours.  The hash keeps
-    at least 64 bits less the position's, enough to tell one text's windows apart.
+    Every window becomes its 64-bit hash with its position.  After sorting,
+    equal windows are neighbours.
     """
 
-    def positions(sorted_windows: Column, mask: Column) -> Column:
-        def same(x: Column, other: Column) -> Column:
-            return F.coalesce(x.bitwiseXOR(other).bitwiseAND(F.bitwise_not(mask)) == 0, F.lit(False))
-
+    def windows(words: Column) -> Column:
         return F.transform(
-            F.filter(
-                sorted_windows,
-                lambda x, i: same(x, F.get(sorted_windows, i - 1)) | same(x, F.get(sorted_windows, i + 1)),
+            F.sequence(F.lit(0), F.size(words) - 3),
+            lambda i: F.struct(
+                F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")
             ),
-            lambda x: x.bitwiseAND(mask),
         )
 
-    def windows(words: Column, mask: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-            .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")),
-        )
+    def positions(ordered: Column) -> Column:
+        def same(x: Column, i: Column) -> Column:
+            return F.coalesce(x["hash"] == F.get(ordered, i)["hash"], F.lit(False))
+
+        repeated = F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))
+        return F.transform(repeated, lambda x: x["at"])
 
     def covered(starts: Column) -> Column:
         # Each start adds the words up to the next start, three at most.
@@ -64,19 +59,10 @@ def _repeated_words(words: Column) -> Column:
             lambda total, x: total + x,
         )
 
-    def count(words: Column) -> Column:
-        mask = F.pow(F.lit(2), F.ceil(F.log2(F.size(words)))).cast("long") - 1
-        return _let(
-            mask,
-            lambda mask: _let(
-                F.sort_array(windows(words, mask)),
-                lambda sorted_windows: _let(
-                    F.sort_array(positions(sorted_windows, mask)), covered
-                ),
-            ),
-        )
-
-    return F.when(F.size(words) > 3, count(words)).otherwise(0).cast("long")
+    count = _let(
+        F.sort_array(windows(words)), lambda ordered: _let(F.sort_array(positions(ordered)), covered)
+    )
+    return F.when(F.size(words) > 3, count).otherwise(0).cast("long")
 
 
 def base_rules(docs: DataFrame, host: str = "source") -> DataFrame:
