@@ -81,9 +81,10 @@ def _words(text: str) -> list[str]:
 
 def ordinary_paragraphs(docs: DataFrame, rows: int = 500) -> list[str]:
     """All paragraphs of up to ``rows`` documents, chosen by a hash, to learn ordinary words from."""
-    chosen = docs.where(F.col("text").isNotNull()).select(
-        F.xxhash64("doc_id").alias("place"), "text"
-    ).orderBy("place", "text").limit(rows)
+    placed = docs.where(F.col("text").isNotNull()).withColumn("place", F.xxhash64("doc_id"))
+    # The last place is found first, so that only chosen texts travel.
+    last = placed.select("place").orderBy("place").limit(rows).agg(F.max("place")).first()[0]
+    chosen = placed.where(F.col("place") <= last).select("place", "text").orderBy("place", "text").limit(rows)
     return [p for r in chosen.collect() for p in r["text"].split("\n") if p.strip()]
 
 
