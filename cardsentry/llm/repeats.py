@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cardsentry.llm.common import slices
 from cardsentry.llm.suffixes import agrees_with_previous, suffix_array
+from cardsentry.operators.relational import global_rank
 from cardsentry.session import stored
 
 LENGTH = 100
@@ -245,17 +246,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
 #: Columns that join the given ones for a while, under names that those won't have.
 PLACE, BYTES, SPANS = "__place", "__bytes", "__spans"
+#: No number is left after this one for a document without an id.
+LAST_ID = (1 << 63) - 1
 
 
 def _placed(docs: DataFrame) -> DataFrame:
-    """Give each document a number of its own in the order of ``doc_id``."""
-    ids = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
-    most, last = ids.agg(F.max("n"), F.max("doc_id")).first()
-    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((last or 0) + 1))
-    if (most or 1) > 1:
-        nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-        return docs.withColumn(PLACE, place * most + nth)
-    return docs.withColumn(PLACE, place)
+    """Give each document a number of its own in the order of ``doc_id``, NULL last, then of ``text``."""
+    most, last = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n"), F.max("doc_id")).first()
+    if (most or 1) > 1 or last == LAST_ID:
+        return global_rank(docs, [F.col("doc_id").asc_nulls_last(), F.col("text").asc()], PLACE)
+    return docs.withColumn(PLACE, F.coalesce(F.col("doc_id").cast("long"), F.lit((last or 0) + 1)))
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:

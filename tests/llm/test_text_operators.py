@@ -95,6 +95,14 @@ def test_repeated_and_missing_ids_are_documents_of_their_own(spark):
     assert left == [0, 0, 1, len(text)]
 
 
+def test_the_largest_ids_can_repeat(spark):
+    last, text = (1 << 63) - 1, "".join(f"{i:03}" for i in range(40))
+    for ids in ([last, last, None, 5 * 10**18], [last, None]):
+        docs = spark.createDataFrame([(i, text) for i in ids], "doc_id long, text string")
+        left = sorted(len(r["kept"]) for r in repeats.remove_repeats(docs).collect())
+        assert left == [0] * (len(ids) - 1) + [len(text)]
+
+
 def test_near_duplicates_match_all_pairs(docs, rows):
     def fingerprint(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
