@@ -23,6 +23,7 @@ from cardsentry.operators.batches import complete_dates
 from cardsentry.operators.batches import scan_dated_batch as _scan
 from cardsentry.operators.card_activity import common_purchase_points as _purchase_points
 from cardsentry.operators.card_activity import transaction_features as _features
+from cardsentry.operators.early_warning import learn_risks, score_risks
 from cardsentry.operators.evidence import case_evidence
 from cardsentry.operators.linked_holders import linked_holder_groups as _holder_groups
 from cardsentry.operators.owners import owner_chains, owner_identities
@@ -30,6 +31,7 @@ from cardsentry.operators.owners import transaction_owners as _owners
 from cardsentry.operators.probing import probing_chain_members as _chain_members
 from cardsentry.operators.probing import probing_chains as _chains
 from cardsentry.operators.probing import probing_hit_transactions
+from cardsentry.operators.release import pseudonymised
 from cardsentry.operators.report_changes import report_changes
 from cardsentry.operators.staging import stage_blacklist as _stage_blacklist
 from cardsentry.operators.staging import stage_terminal_snapshots as _stage_terminals
@@ -40,6 +42,7 @@ from cardsentry.plans.deliveries import load_delivered_files, terminals_in, tran
 from cardsentry.plans.evaluation import hits_missing_from, rule_hits
 from cardsentry.plans.history import build_terminal_history
 from cardsentry.plans.rules import UNKNOWN_TERMINAL
+from cardsentry.plans.versions import Versions, commit_due_dates, version_counts
 from cardsentry.schemas import (
     FACT_BLACKLIST,
     FACT_TRANSACTIONS,
@@ -64,6 +67,9 @@ BLACKLIST_AS_OF = dt.date(2021, 3, 5)
 HITS_AS_OF = dt.date(2021, 3, 5)
 EXPIRING_AS_OF = dt.date(2021, 3, 1)
 EXPIRING_HORIZON_DAYS = 30
+WARNING_SINCE = dt.datetime(2021, 3, 8)
+#: Made up for trial runs; a real release is given a secret key.
+TRIAL_KEY = b"trial release"
 TOP_K = 20
 HEAVY_PHI = 0.0005
 
@@ -708,14 +714,50 @@ def report_from_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def late_date_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in the fraud report when the blacklist of 2 March arrives after all other files."""
     t = raw(spark, folder)
-    listed = _scan(t.feed_files)
-    late = listed.where((F.col("feed") == FEED_BLACKLIST) & (F.col("batch_date") == date_literal(LATE_DATE)))
-    at_first = dataclasses.replace(t, feed_files=t.feed_files.join(late, "file_name", "left_anti"))
     wh = daily.Warehouse(spark, new_work_dir(spark, "late_date_restatement"))
-    before = stored(daily.replay_all_batches(spark, at_first, wh), "report-before")
+    before = stored(daily.replay_all_batches(spark, without_late_files(t), wh), "report-before")
     return report_changes(before, daily.replay_all_batches(spark, t, wh))
 
 
+def without_late_files(t: RawTables) -> RawTables:
+    """The tables as long as the blacklist of 2 March is missing."""
+    late = _scan(t.feed_files).where((F.col("feed") == FEED_BLACKLIST) & (F.col("batch_date") == date_literal(LATE_DATE)))
+    return dataclasses.replace(t, feed_files=t.feed_files.join(late, "file_name", "left_anti"))
+
+
+def warehouse_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each committed version of the warehouse holds, the last one from a date that came late."""
+    t = raw(spark, folder)
+    versions = Versions(spark, new_work_dir(spark, "warehouse_versions"))
+    for feeds in (without_late_files(t), t):
+        commit_due_dates(feeds, versions)
+    return version_counts(versions)
+
+
+def pseudonymised_release(spark: SparkSession, folder: str, key: bytes = TRIAL_KEY) -> DataFrame:
+    """The transaction fact without card numbers; the other released tables are written beside it."""
+    t = raw(spark, folder)
+    work = new_work_dir(spark, "pseudonymised_release")
+    release = {
+        "transactions": loaded_transactions(t),
+        "cards": facts.distinct_rows(t.cards),
+        "accounts": facts.distinct_rows(t.accounts),
+        "card_holders": facts.distinct_rows(t.card_holders),
+        "blacklist_feed": t.blacklist_feed,
+        "terminal_snapshots": t.terminal_snapshots,
+    }
+    for name, rows in release.items():
+        pseudonymised(rows, key).write.parquet(f"{work}/{name}")
+    return spark.read.parquet(f"{work}/transactions")
+
+
+def probing_early_warning(spark: SparkSession, folder: str) -> DataFrame:
+    """The risk that amount probing succeeds soon, for every transaction from 8 March on."""
+    fact = stored_fact(spark, raw(spark, folder))
+    model = stored(learn_risks(fact, WARNING_SINCE), "probing-risks")
+    return score_risks(fact, model, WARNING_SINCE)
+
+
 class _Stop(RuntimeError):
     pass
 
