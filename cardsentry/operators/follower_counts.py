@@ -25,7 +25,7 @@ from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
 #: Windows in a slice of time: more spread a card less, fewer copy more rows.
 SLICE_WINDOWS = 18
 #: Rows that a task gathers before it counts; those of one card and slice stay together.
-BLOCK_ROWS = 500_000
+BLOCK_ROWS = 100_000
 
 
 def count_smaller(values: np.ndarray, start: np.ndarray, end: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -88,10 +88,10 @@ def _counted(rows: pa.Table, groups: np.ndarray, window: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [
             rows["card_num"].take(anchors).combine_chunks(),
-            rows["trans_date"].take(anchors).combine_chunks(),
+            pa.array(times[anchors]).cast(pa.timestamp("us")),
             pa.array(count_smaller(amounts, start, end, limit)),
             pa.array(count_smaller(amounts[success], successes[start], successes[end], limit)),
-            rows["trans_date"].take(last).combine_chunks(),
+            pa.array(times[last]).cast(pa.timestamp("us")),
             rows["trans_id"].take(last).combine_chunks(),
             pa.array(success[last]),
         ],
@@ -115,7 +115,7 @@ def follower_counts(fact: DataFrame, window_minutes: int) -> DataFrame:
     rows = (
         fact.dropna(subset=["card_num", "trans_date", "amt"])
         .select(
-            "card_num", "trans_date", "trans_id", epoch_micros("trans_date").alias("t"),
+            "card_num", "trans_id", epoch_micros("trans_date").alias("t"),
             (F.col("amt") * 100).cast("long").alias("cents"),
             F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False)).alias("rejected"),
             F.coalesce(F.col("oper_result") == RESULT_SUCCESS, F.lit(False)).alias("success"),
