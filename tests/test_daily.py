@@ -7,10 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from cardsentry.operators.staging import stage_transactions
+from cardsentry.operators import facts
+from cardsentry.operators.staging import stage_transactions, typed_transactions
 from cardsentry.plans import daily, queries
 from cardsentry.plans.queries import raw
-from cardsentry.session import new_work_dir
+from cardsentry.session import new_work_dir, stored
 from tests.helpers import sorted_rows, spark_rows
 
 
@@ -153,3 +154,18 @@ def test_a_later_load_keeps_earlier_conflicts(spark, tmp_path):
         queries.append_new_transactions(spark, stage_transactions(spark.createDataFrame(rows, feed)), path)
     kept = spark.read.parquet(f"{path}_conflicts").select("transaction_id").collect()
     assert sorted(r[0] for r in kept) == ["id01", "id02"]
+
+
+def test_only_special_ids_are_compared(spark):
+    """One batch with plain, repeated, conflicting and known ids; the rows are made up."""
+    feed = "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string, file_name string"
+    delivered = [("plain", "1"), ("twice", "1"), ("twice", "1"), ("differs", "1"), ("differs", "2"), ("known", "1"), ("bad", "x"), ("bad", "3")]
+    rows = [(i, "2021-03-02 10:00:00", a, "c", "PAYMENT", "SUCCESS", "T", "transactions_02032021_00001.txt") for i, a in delivered]
+    typed = stored(typed_transactions(spark.createDataFrame(rows, feed)), "typed")
+    special = stored(facts.special_ids(typed, spark.createDataFrame([("known",), ("other",)], "trans_id string")), "special")
+    assert sorted(map(tuple, special.collect())) == [("differs", True, False), ("known", False, True), ("twice", True, False)]
+    new = facts.load_new_transactions(typed, special)
+    assert sorted((r["trans_id"], int(r["amt"])) for r in new.collect()) == [("bad", 3), ("plain", 1), ("twice", 1)]
+    rejects = facts.transaction_rejects(typed, special.where("repeated"))
+    assert sorted_rows(spark_rows(rejects)) == sorted_rows(spark_rows(facts.transaction_rejects(typed)))
+    assert sorted(r["transaction_id"] for r in rejects.collect()) == ["bad", "differs", "differs"]
