@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cardsentry.operators.relational import global_rank
+from cardsentry.operators.relational import global_rank, possible_matches
 
 
 def test_ranks_are_gapless_on_a_large_table(spark):
@@ -12,3 +12,12 @@ def test_ranks_are_gapless_on_a_large_table(spark):
     rows = spark.range(n).select((F.col("id") * 7919 % n).alias("key"), F.lit("x").alias("other"))
     wrong = global_rank(rows, [F.col("key")]).where("rank <> key + 1")
     assert wrong.count() == 0
+
+
+def test_possible_matches_keep_every_match_and_few_others(spark):
+    rows = spark.range(20_000).select(F.concat(F.lit("c"), "id").alias("card"), "id").unionByName(
+        spark.createDataFrame([(None, -1)], "card string, id long")
+    )
+    wanted = rows.where("id % 100 = 0 or card is null").select("card")
+    kept = {r["id"] for r in possible_matches(rows, ["card"], wanted).collect()}
+    assert {-1, *range(0, 20_000, 100)} <= kept and len(kept) < 400
