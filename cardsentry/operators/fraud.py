@@ -26,6 +26,7 @@ from cardsentry.schemas import (
     RULE_LABELS_RU,
     RULE_MULTI_CITY,
 )
+from cardsentry.session import stored
 
 DOCUMENT_RULES = (RULE_BLACKLISTED_PASSPORT, RULE_EXPIRED_PASSPORT, RULE_EXPIRED_ACCOUNT)
 
@@ -126,8 +127,12 @@ def multi_city_hours(fact: DataFrame, cities: DataFrame) -> DataFrame:
 
 def hours_in_several_cities(fact: DataFrame, cities: DataFrame) -> DataFrame:
     """The hours of :func:`multi_city_hours` without their number of cities, found in one pass."""
-    city = F.col("terminal_city")
-    return _cities_by_hour(fact, cities).agg(F.min(city).alias("a"), F.max(city).alias("b")).where("a <> b").drop("a", "b")
+    # Numbers, unlike text, are compared without sorting all rows.  Stored, as each city must keep its own.
+    numbers = stored(
+        cities.select("terminal_city").distinct().withColumn("city", F.monotonically_increasing_id()), "city-numbers"
+    )
+    numbered = cities.join(numbers, "terminal_city").select("terminal_id", "city")
+    return _cities_by_hour(fact, numbered).agg(F.min("city").alias("a"), F.max("city").alias("b")).where("a <> b").drop("a", "b")
 
 
 def _cities_by_hour(fact: DataFrame, cities: DataFrame) -> GroupedData:
