@@ -172,27 +172,41 @@ def late_transactions(fact: DataFrame) -> DataFrame:
     )
 
 
-def rejects_by_file(typed: DataFrame, fact: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Per transaction file: rows delivered, ids loaded from it, and rejects by reason."""
+def rejects_by_file(typed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Per transaction file: rows delivered, ids loaded from it, and rejects by reason.
+
+    ``repeated`` has the ids with several valid rows (:func:`repeated_ids`), stored.  Only their
+    rows are compared with each other; every other valid row of a dated file was loaded.
+    """
+    reasons = [REJECT_MISSING_ID, REJECT_BAD_DATE, REJECT_BAD_AMOUNT]
     per_file = typed.groupBy("file_name").agg(
-        F.first("batch_date").alias("batch_date"), F.count(F.lit(1)).alias("rows")
+        F.first("batch_date").alias("batch_date"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("reject_reason").isNull() & F.col("batch_date").isNotNull()).alias("valid"),
+        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in reasons],
     )
-    reasons = ["missing_id", "bad_date", "bad_amount", "conflict"]
-    rej = rejects.groupBy("file_name").agg(
-        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in reasons]
+    copies = stored(
+        possible_matches(valid_staged(typed), ["transaction_id"], repeated).join(repeated, "transaction_id", "left_semi"),
+        "repeated-transactions",
     )
-    loaded = (
-        typed.where(F.col("reject_reason").isNull())
-        .select("file_name", F.col("transaction_id").alias("trans_id"), "batch_date")
-        .join(fact.select("trans_id", "batch_date"), ["trans_id", "batch_date"], "left_semi")
+    versions = transaction_versions(copies).select("transaction_id", F.col("first_batch").alias("batch_date"), "conflict")
+    of_copies = (
+        copies.where(F.col("batch_date").isNotNull()).join(versions, ["transaction_id", "batch_date"], "left")
+        .groupBy("file_name", "transaction_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("conflict").alias("conflict"))
         .groupBy("file_name")
-        .agg(F.count_distinct("trans_id").alias("loaded"))
+        .agg(
+            F.sum("n").alias("copies"), F.count_if(~F.col("conflict")).alias("loaded"),
+            F.sum(F.when(F.col("conflict"), F.col("n"))).alias(REJECT_CONFLICT),
+        )
     )
-    out = per_file.join(loaded, "file_name", "left").join(rej, "file_name", "left")
-    return out.select(
+
+    def count(name: str):
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return per_file.join(of_copies, "file_name", "left").select(
         "file_name", "batch_date", "rows",
-        F.coalesce("loaded", F.lit(0)).cast("bigint").alias("loaded"),
-        *[F.coalesce(r, F.lit(0)).cast("bigint").alias(r) for r in reasons],
+        (F.col("valid") - count("copies") + count("loaded")).alias("loaded"),
+        *[count(r).alias(r) for r in (*reasons, REJECT_CONFLICT)],
     )
 
 

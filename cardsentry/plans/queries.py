@@ -215,7 +215,7 @@ def rejects_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction file: rows delivered, loaded, and rejected by reason."""
     t = raw(spark, folder)
     typed = typed_transactions(t.txn_feed)
-    return facts.rejects_by_file(typed, facts.load_transactions(typed), facts.transaction_rejects(typed))
+    return facts.rejects_by_file(typed, stored(facts.repeated_ids(typed), "repeated-ids"))
 
 
 # ---------------------------------------------------------------- facts and master data
