@@ -6,7 +6,8 @@ row count, whatever the number of followers: 100,000 attempts within 20 minutes
 billions of pairs, and are counted in about a second.
 
 Time is cut into slices, so that a busy card is spread over many tasks.  What a rejection
-near the end of a slice may reach in the next one is added to its own.
+near the end of a slice may reach in the next one is added to its own.  Transactions that no
+rejection of their card can reach, mostly nearly all, are left out before anything moves.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import epoch_micros
+from cardsentry.operators.relational import possible_matches
 from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
 
 #: Windows in a slice of time: more spread a card less, fewer copy more rows.
@@ -112,10 +114,15 @@ def follower_counts(fact: DataFrame, window_minutes: int) -> DataFrame:
     width = SLICE_WINDOWS * window
     own = F.floor(F.col("t") / F.lit(width))
     both = F.when(F.col("t") - own * width <= window, F.array(own, own - 1)).otherwise(F.array(own))
+    timed = fact.dropna(subset=["card_num", "trans_date", "amt"]).withColumn("t", epoch_micros("trans_date"))
+    bucket = F.floor(F.col("t") / F.lit(window))
+    reached = timed.where(F.col("oper_result") == RESULT_REJECT).select(
+        "card_num", F.explode(F.array(bucket, bucket + 1)).alias("bucket")
+    )
     rows = (
-        fact.dropna(subset=["card_num", "trans_date", "amt"])
+        possible_matches(timed, ["card_num", bucket], reached)
         .select(
-            "card_num", "trans_id", epoch_micros("trans_date").alias("t"),
+            "card_num", "trans_id", "t",
             (F.col("amt") * 100).cast("long").alias("cents"),
             F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False)).alias("rejected"),
             F.coalesce(F.col("oper_result") == RESULT_SUCCESS, F.lit(False)).alias("success"),

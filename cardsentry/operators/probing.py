@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from cardsentry.functions.columns import epoch_micros
 from cardsentry.operators.follower_counts import follower_counts
+from cardsentry.operators.relational import possible_matches
 from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
+from cardsentry.session import stored
 
 WINDOW_MINUTES = 20
 MIN_FOLLOWERS = 3
@@ -38,7 +40,7 @@ def _two_buckets(df: DataFrame) -> DataFrame:
 def probing_pairs(
     fact: DataFrame, window_minutes: int = WINDOW_MINUTES, anchors: DataFrame | None = None
 ) -> DataFrame:
-    """Every (anchor, follower) pair of the rule, one row each; only those of ``anchors``, if given.
+    """Every (anchor, follower) pair of the rule, one row each; only those of ``anchors`` (stored), if given.
 
     An anchor is a transaction whose result is exactly ``REJECT``.  Its
     followers are the card's other transactions from the anchor's time to
@@ -60,7 +62,8 @@ def probing_pairs(
             F.col("amt").alias("a_amt"),
         )
     )
-    followers = tx.select(
+    reached = tx if starts is tx else possible_matches(tx, ["card_num", "bucket"], anchors.select("card_num", "bucket"))
+    followers = reached.select(
         "card_num",
         "bucket",
         F.col("trans_id").alias("f_id"),
@@ -115,9 +118,11 @@ def probing_chain_members(
     the follower's id, time, amount and result.  Joined on the chain key,
     so no chain is gathered into one row or task.
     """
-    chains = probing_chains(fact, window_minutes, min_followers)
+    chains = stored(probing_chains(fact, window_minutes, min_followers), "probing-chains")
     starts = chains.select("card_num", F.col("start_time").alias("trans_date"))
-    anchors = fact.where(F.col("oper_result") == RESULT_REJECT).join(starts, ["card_num", "trans_date"], "left_semi")
+    key = ["card_num", "trans_date"]
+    rejected = possible_matches(fact.where(F.col("oper_result") == RESULT_REJECT), key, starts)
+    anchors = stored(rejected.join(starts, key, "left_semi"), "chain-anchors")
     return probing_pairs(fact, window_minutes, anchors).join(chains, ["card_num", "start_time"]).select(
         "card_num",
         "start_time",
