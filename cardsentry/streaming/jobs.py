@@ -31,6 +31,7 @@ from cardsentry.operators import facts, fraud
 from cardsentry.operators.batches import complete_dates
 from cardsentry.operators.owners import owner_chains, owner_identities
 from cardsentry.operators.probing import probing_chains, probing_hit_transactions
+from cardsentry.operators.relational import possible_matches
 from cardsentry.operators.scd2 import apply_snapshot, empty_history
 from cardsentry.operators.staging import stage_blacklist, stage_terminal_snapshots, typed_transactions
 from cardsentry.plans import daily
@@ -214,11 +215,13 @@ def stream_blacklist_alerts(
         fact_before = load.fact.before(d)
         new_fact = load.load(parts.txn_feed, d)
         ids_now = static.identities(listing_now)
-        ids_changed = ids_now.join(
-            changed.select(F.col("passport").alias("passport_num")), "passport_num", "left_semi"
+        ids_changed = stored(
+            ids_now.join(changed.select(F.col("passport").alias("passport_num")), "passport_num", "left_semi"),
+            "newly-listed-identities",
         )
+        of_changed = possible_matches(fact_before, ["card_num"], ids_changed.select("card_num"))
         candidates = fraud.fraud_blacklisted_passport(new_fact, ids_now).unionByName(
-            fraud.fraud_blacklisted_passport(fact_before, ids_changed)
+            fraud.fraud_blacklisted_passport(of_changed, ids_changed)
         )
         _emit_new(alerts, candidates, d)
 
