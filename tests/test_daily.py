@@ -169,3 +169,22 @@ def test_only_special_ids_are_compared(spark):
     rejects = facts.transaction_rejects(typed, special.where("repeated"))
     assert sorted_rows(spark_rows(rejects)) == sorted_rows(spark_rows(facts.transaction_rejects(typed)))
     assert sorted(r["transaction_id"] for r in rejects.collect()) == ["bad", "differs", "differs"]
+
+
+def test_rejects_by_file_compares_only_repeated_ids(spark):
+    """Copies in one file, over two dates, in conflict and in a file without a date; the rows are made up."""
+    feed = "transaction_id string, transaction_date string, amount string, card_num string, oper_type string, oper_result string, terminal string, file_name string"
+    first, second, undated = "transactions_02032021_00001.txt", "transactions_03032021_00001.txt", "transactions.txt"
+    delivered = [
+        ("plain", "1", first), ("twice", "1", first), ("twice", "1", first), ("differs", "1", first), ("differs", "2", first),
+        ("bad", "x", first), ("twice", "1", second), ("later", "1", second), (None, "1", second), ("lost", "1", undated),
+    ]
+    rows = [(i, "2021-03-02 10:00:00", a, "c", "PAYMENT", "SUCCESS", "T", name) for i, a, name in delivered]
+    typed = stored(typed_transactions(spark.createDataFrame(rows, feed)), "typed")
+    repeated = stored(facts.repeated_ids(typed), "repeated")
+    assert sorted(r[0] for r in repeated.collect()) == ["differs", "twice"]
+    found = facts.rejects_by_file(typed, repeated).drop("batch_date")
+    # rows, loaded, missing_id, bad_date, bad_amount, conflict
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        first: (6, 2, 0, 0, 1, 2), second: (3, 1, 1, 0, 0, 0), undated: (1, 0, 0, 0, 0, 0),
+    }
