@@ -47,14 +47,13 @@ def transaction_features(fact: DataFrame) -> DataFrame:
     """Every transaction with what its card had done strictly before it.
 
     A card's history is cut into days, so that a very busy card is spread
-    over tasks.  Each row also stands in the next day, where the 24 hours
-    before a transaction may reach it; older rows count through the totals
-    of their days.  Counts of a time span are differences of running
+    over tasks.  What is counted of a row also stands in the next day, where
+    the 24 hours before a transaction may reach it; older rows count through
+    the totals of their days.  Counts of a time span are differences of running
     counts, which take one pass however many rows the span holds.
     """
     tx = (
         fact.where(F.col("card_num").isNotNull())
-        .select("trans_id", "card_num", "trans_date", "amt", "oper_result", "terminal")
         .withColumn("t", epoch_micros("trans_date"))
         .withColumn("day", F.floor(F.col("t") / F.lit(DAY)))
     )
@@ -69,9 +68,10 @@ def transaction_features(fact: DataFrame) -> DataFrame:
             F.max("last").over(by_day).alias("last_before"),
         )
     )
-    first_uses = (
-        tx.where(F.col("terminal").isNotNull())
-        .groupBy("card_num", "terminal").agg(F.min("t").alias("first_use"))
+    first_use = F.min("t").over(Window.partitionBy("card_num", "terminal"))
+    is_reject = F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False))
+    used = tx.withColumn("rejected", is_reject).withColumn(
+        "new_terminal", F.coalesce(F.col("terminal").isNotNull() & (first_use == F.col("t")), F.lit(False))
     )
 
     by_time = Window.partitionBy("card_num", "day").orderBy("t")
@@ -84,15 +84,17 @@ def transaction_features(fact: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(value).over(earlier), zero) - F.coalesce(F.sum(value).over(older), zero)
 
     own = F.col("own")
-    is_reject = F.coalesce(F.col("oper_result") == RESULT_REJECT, F.lit(False)).cast("long")
     recent = (
-        tx.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
-        .withColumn("day", F.when(own, F.col("day")).otherwise(F.col("day") + 1))
+        used.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False))))
+        .select(
+            "card_num", F.when(own, F.col("day")).otherwise(F.col("day") + 1).alias("day"), "t", "amt", "rejected", "own",
+            *[F.when(own, F.col(c)).alias(c) for c in ("trans_id", "trans_date", "new_terminal")],
+        )
         .select(
             "*",
             within(HOUR, F.lit(1)).alias("tx_1h"),
             within(DAY, F.lit(1)).alias("tx_24h"),
-            within(DAY, is_reject).alias("rejects_24h"),
+            within(DAY, F.col("rejected").cast("long")).alias("rejects_24h"),
             within(DAY, F.col("amt")).cast("decimal(38,2)").alias("amt_24h"),
             F.max("t").over(earlier).alias("last"),
             F.count_if(own).over(earlier).alias("n"),
@@ -104,11 +106,10 @@ def transaction_features(fact: DataFrame) -> DataFrame:
     total = F.col("total_before") + F.col("total")
     return (
         recent.join(days, ["card_num", "day"])
-        .join(first_uses, ["card_num", "terminal"], "left")
         .select(
             "trans_id", "card_num", "trans_date", "amt", "tx_1h", "tx_24h", "rejects_24h", "amt_24h",
             F.floor((F.col("t") - F.coalesce("last", "last_before")) / 1_000_000).alias("seconds_since_last"),
             F.when(total != 0, F.col("amt").cast("double") / (total.cast("double") / count)).alias("amt_ratio"),
-            F.coalesce(F.col("first_use") == F.col("t"), F.lit(False)).alias("new_terminal"),
+            "new_terminal",
         )
     )

@@ -11,6 +11,17 @@ from cardsentry.session import new_work_dir
 MARK_WORDS = 1 << 20
 
 
+def _marked(rows: DataFrame, key: list[str | Column], wanted: DataFrame, how: str) -> DataFrame:
+    """Rows with ``__marked``, which is true if their key may be among ``wanted``."""
+    place = F.pmod(F.xxhash64(*wanted.columns), F.lit(MARK_WORDS * 64))
+    marks = wanted.select(place.alias("__place")).groupBy(F.expr("__place div 64").alias("__word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(__place % 64))")).alias("__marks")
+    )
+    placed = rows.withColumn("__place", F.pmod(F.xxhash64(*key), F.lit(MARK_WORDS * 64)))
+    marked = F.expr("shiftright(__marks, int(__place % 64)) & 1L") == 1
+    return placed.join(F.broadcast(marks), F.expr("__place div 64") == F.col("__word"), how).withColumn("__marked", marked)
+
+
 def possible_matches(rows: DataFrame, key: list[str | Column], wanted: DataFrame) -> DataFrame:
     """Rows whose key may be among ``wanted``: all that are, and a few others.
 
@@ -18,13 +29,12 @@ def possible_matches(rows: DataFrame, key: list[str | Column], wanted: DataFrame
     is sent to all tasks and has a fixed size at most.  So most rows without a partner drop out where they
     lie, before an exact join moves the rest.  NULL keys are treated like values.
     """
-    place = F.pmod(F.xxhash64(*wanted.columns), F.lit(MARK_WORDS * 64))
-    marks = wanted.select(place.alias("__place")).groupBy(F.expr("__place div 64").alias("__word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(__place % 64))")).alias("__marks")
-    )
-    placed = rows.withColumn("__place", F.pmod(F.xxhash64(*key), F.lit(MARK_WORDS * 64)))
-    marked = F.expr("shiftright(__marks, int(__place % 64)) & 1L") == 1
-    return placed.join(F.broadcast(marks), F.expr("__place div 64") == F.col("__word")).where(marked).select(*rows.columns)
+    return _marked(rows, key, wanted, "inner").where("__marked").select(*rows.columns)
+
+
+def without_possible_matches(rows: DataFrame, key: list[str | Column], wanted: DataFrame) -> DataFrame:
+    """The rows that :func:`possible_matches` leaves out; none of their keys is among ``wanted``."""
+    return _marked(rows, key, wanted, "left").where("__marked IS NOT TRUE").select(*rows.columns)
 
 
 def with_scalar(df: DataFrame, scalar: DataFrame, name: str) -> DataFrame:

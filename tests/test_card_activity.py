@@ -36,6 +36,12 @@ def test_features_reach_across_midnight_and_ignore_the_same_second(spark):
     }
 
 
+def test_features_find_first_uses_without_joining_the_transactions(spark):
+    plan = transaction_features(spark.createDataFrame([], FACT_TRANSACTIONS).repartition(2))._jdf.queryExecution()
+    # One join only, with the totals of earlier days.
+    assert plan.analyzed().toString().count("Join ") == 1
+
+
 def test_holders_joined_through_a_long_chain_form_one_group(spark):
     chain = [(f"h{i:02}", f"phone{i // 2}", f"pass{(i + 1) // 2}") for i in range(20)]
     others = [("x", "", None), ("y", "", None), (None, "phone3", "pass3"), ("x", "alone", "")]

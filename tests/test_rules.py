@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 
-from cardsentry.operators import fraud
+from cardsentry.operators import facts, fraud
 from cardsentry.operators.batches import batch_completeness
 from cardsentry.operators.facts import blacklist_listing, load_transactions
 from cardsentry.operators.owners import owner_chains, owner_identities, transaction_owners
@@ -173,6 +173,20 @@ def test_first_delivery_wins_and_conflicts_stay_out(spark):
     assert loaded == {"1": decimal.Decimal("10.00")}
 
 
+def test_load_compares_only_rows_of_repeated_ids(spark, monkeypatch):
+    compared, versions = [], facts.transaction_versions
+    monkeypatch.setattr(facts, "transaction_versions", lambda rows: compared.append(rows.count()) or versions(rows))
+    name = "transactions_01032021_00000.txt"
+    rows = [(str(i), "2021-03-01 10:00:00", "5", "c", "PAYMENT", "SUCCESS", "T", name) for i in range(2_000)]
+    undated = ("u", "2021-03-01 10:00:00", "5", None, None, None, None, "other.txt")
+    conflict = (*rows[1][:2], "6", *rows[1][3:])
+    once_valid = (rows[2][0], "no time", *rows[2][2:])
+    staged = stage_transactions(spark.createDataFrame([*rows, rows[0], conflict, once_valid, undated], TXN_FEED))
+    loaded = [r["trans_id"] for r in load_transactions(staged).collect()]
+    assert sorted(loaded) == sorted({*(r[0] for r in rows), "u"} - {"1"})
+    assert 5 <= compared[0] < 50
+
+
 def test_missing_feed_makes_date_incomplete(spark):
     listing = spark.createDataFrame(
         [
