@@ -18,6 +18,7 @@ from cardsentry.operators.follower_counts import SLICE_WINDOWS
 from cardsentry.operators.probing import WINDOW_MINUTES, probing_chains, probing_hit_transactions
 from cardsentry.operators.relational import with_scalar
 from cardsentry.schemas import RESULT_REJECT, RESULT_SUCCESS
+from cardsentry.session import stored
 
 WINDOW = WINDOW_MINUTES * 60 * 1_000_000  # microseconds
 SLICE = SLICE_WINDOWS * WINDOW
@@ -91,7 +92,7 @@ def learn_risks(fact: DataFrame, before: dt.datetime) -> DataFrame:
     """
     past = fact.where(F.col("trans_date") < _moment(before))
     known = F.col("trans_date") < _moment(before - dt.timedelta(minutes=WINDOW_MINUTES))
-    hits = probing_hit_transactions(past, probing_chains(past))
+    hits = probing_hit_transactions(past, stored(probing_chains(past), "probing-chains"))
     return with_outcome(card_states(past), hits).where(known).groupBy(*STATE).agg(
         F.count(F.lit(1)).alias("seen"), F.count_if("positive").alias("positives")
     )

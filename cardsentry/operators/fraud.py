@@ -131,7 +131,8 @@ def hours_in_several_cities(fact: DataFrame, cities: DataFrame) -> DataFrame:
     numbers = stored(
         cities.select("terminal_city").distinct().withColumn("city", F.monotonically_increasing_id()), "city-numbers"
     )
-    numbered = cities.join(numbers, "terminal_city").select("terminal_id", "city")
+    # Stored too, as Spark then knows how few they are and joins the fact where it lies.
+    numbered = stored(cities.join(numbers, "terminal_city").select("terminal_id", "city"), "numbered-cities")
     return _cities_by_hour(fact, numbered).agg(F.min("city").alias("a"), F.max("city").alias("b")).where("a <> b").drop("a", "b")
 
 

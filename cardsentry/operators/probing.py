@@ -141,7 +141,7 @@ def probing_hit_transactions(
     """Successful transactions on a chain's card after its start and at most the window later.
 
     Any success counts, whatever its amount or position; one hit by several
-    chains is returned once.
+    chains is returned once.  Pass ``chains`` stored, as they are read twice.
     """
     window_us = window_minutes * 60 * 1_000_000
     tx = _bucketed(fact, window_us).where(F.col("oper_result") == RESULT_SUCCESS)
@@ -151,6 +151,7 @@ def probing_hit_transactions(
             epoch_micros("start_time").alias("s_t"),
         ).withColumn("bucket", F.floor(F.col("s_t") / F.lit(window_us)))
     ).withColumnRenamed("bucket", "c_bucket")
+    tx = possible_matches(tx, ["card_num", "bucket"], starts.select("c_card", "c_bucket"))
     cond = (
         (tx["card_num"] == starts["c_card"])
         & (tx["bucket"] == starts["c_bucket"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsentry.functions.columns import midnight, ts_literal
+from cardsentry.functions.columns import hour_start, midnight, ts_literal
 from cardsentry.operators.fraud import (
     DOCUMENT_RULES,
     attach_identity,
@@ -15,6 +15,7 @@ from cardsentry.operators.fraud import (
     union_hits,
 )
 from cardsentry.operators.probing import probing_chains, probing_hit_transactions
+from cardsentry.operators.relational import possible_matches
 from cardsentry.schemas import RULE_AMOUNT_PROBING, RULE_MULTI_CITY, RULES
 from cardsentry.session import run_together, stored
 
@@ -54,9 +55,8 @@ def document_hits(fact: DataFrame, identities: DataFrame) -> DataFrame:
     exposed = F.lit(False)
     for ends in ("listed_on", "min_passport_valid_to", "min_account_valid_to"):
         exposed |= F.coalesce(midnight(ends) <= ts_literal(latest), F.lit(False))
-    return document_rule_hits(
-        fact, stored(_open_for(identities, DOCUMENT_RULES).where(exposed), "exposed-identities")
-    )
+    identities = stored(_open_for(identities, DOCUMENT_RULES).where(exposed), "exposed-identities")
+    return document_rule_hits(possible_matches(fact, ["card_num"], identities.select("card_num")), identities)
 
 
 def behaviour_hits(fact: DataFrame, identities: DataFrame, cities: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def behaviour_hits(fact: DataFrame, identities: DataFrame, cities: DataFrame) ->
         lambda: stored(_on_cards_of(pr_ids, probing_chains(fact)), "probing-chains"),
     )
     probing = attach_identity(probing_hit_transactions(fact, chains), pr_ids, RULE_AMOUNT_PROBING)
-    return union_hits([fraud_multi_city(fact, hours, mc_ids), probing])
+    in_hours = possible_matches(fact, ["card_num", hour_start("trans_date")], hours.select("card_num", "hour_start"))
+    return union_hits([fraud_multi_city(in_hours, hours, mc_ids), probing])
 
 
 def _done(rule: str) -> str:
@@ -112,6 +113,7 @@ def hits_missing_from(hits: DataFrame, found: DataFrame, fact: DataFrame) -> Dat
     ``fact`` gives the card number as delivered.
     """
     key = ["trans_id", "event_dt", "passport", "event_type"]
-    return hits.select(*key).subtract(found.select(*key)).join(
-        fact.select("trans_id", "card_num"), "trans_id"
+    missing = stored(hits.select(*key).subtract(found.select(*key)), "missing-hits")
+    return missing.join(
+        possible_matches(fact.select("trans_id", "card_num"), ["trans_id"], missing.select("trans_id")), "trans_id"
     ).select("trans_id", "event_dt", "card_num", "passport", "event_type")

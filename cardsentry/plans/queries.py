@@ -347,7 +347,7 @@ def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     """Successes that end an amount-probing sequence."""
     t = raw(spark, folder)
     fact = stored_fact(spark, t)
-    hit_tx = probing_hit_transactions(fact, _chains(fact))
+    hit_tx = probing_hit_transactions(fact, stored(_chains(fact), "probing-chains"))
     return fraud.attach_identity(hit_tx, _identities(t), RULE_AMOUNT_PROBING)
 
 

@@ -10,6 +10,7 @@ from cardsentry.operators.batches import batch_completeness
 from cardsentry.operators.facts import blacklist_listing, load_transactions
 from cardsentry.operators.owners import owner_chains, owner_identities, transaction_owners
 from cardsentry.operators.staging import stage_transactions
+from cardsentry.plans import evaluation
 from cardsentry.schemas import (
     ACCOUNTS,
     CARD_HOLDERS,
@@ -217,3 +218,24 @@ def test_labelled_report_maps_every_rule_and_keeps_unknown_names(spark):
         *[RULE_LABELS_RU[r] for r in RULES], RULE_LABELS_RU[RULES[0]], "some_other_rule",
     ]
     assert [r["passport"] for r in got] == [*[f"p{i}" for i in range(len(RULES))], None, "p9"]
+
+
+def many_cards(spark, cards: int):
+    """A made-up purchase on each of many cards."""
+    rows = [(str(i), ts("2021-03-02 10:00:00"), f"c{i}", "PAYMENT", decimal.Decimal(5), "SUCCESS", "T", D(2021, 3, 2)) for i in range(cards)]
+    return spark.createDataFrame(rows, FACT_TRANSACTIONS)
+
+
+IDENTITIES = (
+    "card_num string, passport_num string, fio string, phone string, "
+    "min_passport_valid_to date, min_account_valid_to date, listed_on date"
+)
+
+
+def test_document_rules_join_only_transactions_of_exposed_owners(spark, monkeypatch):
+    joined, find = [], evaluation.document_rule_hits
+    monkeypatch.setattr(evaluation, "document_rule_hits", lambda fact, ids: joined.append(fact.count()) or find(fact, ids))
+    owners = [("c7", "p", "A", "+7", D(2021, 3, 1), None, None), ("c8", "q", "B", "+7", D(2031, 3, 1), None, None)]
+    hits = evaluation.document_hits(many_cards(spark, 2_000), spark.createDataFrame(owners, IDENTITIES)).collect()
+    assert [(h["trans_id"], h["event_type"]) for h in hits] == [("7", "expired_passport")]
+    assert joined[0] < 20
