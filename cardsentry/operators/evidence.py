@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsentry.functions.columns import hour_start
 from cardsentry.operators.fraud import latest_hit_per_pair
 from cardsentry.operators.probing import WINDOW_MINUTES, probing_pairs
+from cardsentry.operators.relational import possible_matches
 from cardsentry.schemas import (
     RESULT_REJECT,
     RULE_AMOUNT_PROBING,
@@ -18,6 +19,7 @@ from cardsentry.schemas import (
     RULE_EXPIRED_PASSPORT,
     RULE_MULTI_CITY,
 )
+from cardsentry.session import stored
 
 CASE = ["passport", "event_type"]
 #: The date of an owner identity that each document rule compares with the transaction.
@@ -41,6 +43,11 @@ def _rule_dates(hits: DataFrame, identities: DataFrame) -> DataFrame:
     ).agg(F.min(date).alias("rule_date"))
 
 
+def _with_ids_of(found: DataFrame, fact: DataFrame) -> DataFrame:
+    """The rows of ``fact`` that a join with ``found`` may need, so that the others stay where they lie."""
+    return possible_matches(fact, ["trans_id"], found.select("trans_id"))
+
+
 def case_evidence(
     fact: DataFrame, hits: DataFrame, identities: DataFrame, chains: DataFrame, city_set: DataFrame
 ) -> DataFrame:
@@ -54,24 +61,30 @@ def case_evidence(
     Pass the inputs stored.  Every step joins on transaction or card, so a NULL passport is a
     case like any other.
     """
-    latest = latest_hit_per_pair(hits).select(*CASE, "trans_id").join(fact, "trans_id")
+    found = stored(latest_hit_per_pair(hits).select(*CASE, "trans_id"), "latest-hits")
+    latest = stored(found.join(_with_ids_of(found, fact), "trans_id"), "cases")
     hit = latest.select(*CASE, "trans_id", F.lit("hit").alias("role"))
 
     cases = latest.select(*CASE, F.col("trans_id").alias("hit_id"), "card_num", F.col("trans_date").alias("hit_time"))
     rows = fact.select("trans_id", "card_num", "trans_date", "oper_result")
     in_hour = cases.where(F.col("event_type") == RULE_MULTI_CITY).withColumn("hour", hour_start("hit_time"))
-    same_hour = in_hour.join(rows.withColumn("hour", hour_start("trans_date")), ["card_num", "hour"]).where(
+    of_hours = possible_matches(
+        rows.withColumn("hour", hour_start("trans_date")), ["card_num", "hour"], in_hour.select("card_num", "hour")
+    )
+    same_hour = in_hour.join(of_hours, ["card_num", "hour"]).where(
         "trans_id <> hit_id"
     ).select(*CASE, "trans_id", F.lit("same_hour").alias("role"))
 
-    ended = cases.where(F.col("event_type") == RULE_AMOUNT_PROBING).join(
+    ended = stored(cases.where(F.col("event_type") == RULE_AMOUNT_PROBING).join(
         chains.select("card_num", "start_time"), "card_num"
     ).where(
         (F.col("start_time") < F.col("hit_time"))
         & (F.col("start_time") >= F.col("hit_time") - F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES"))
-    ).select(*CASE, "card_num", "start_time")
+    ).select(*CASE, "card_num", "start_time"), "ended-chains")
     starts = ended.select("card_num", F.col("start_time").alias("trans_date")).distinct()
-    anchors = fact.where(F.col("oper_result") == RESULT_REJECT).join(starts, ["card_num", "trans_date"], "left_semi")
+    key = ["card_num", "trans_date"]
+    rejected = possible_matches(fact.where(F.col("oper_result") == RESULT_REJECT), key, starts)
+    anchors = stored(rejected.join(starts, key, "left_semi"), "case-anchors")
     anchor = ended.join(
         anchors.select("card_num", F.col("trans_date").alias("start_time"), "trans_id"), ["card_num", "start_time"]
     ).select(*CASE, "trans_id", F.lit("anchor").alias("role"))
@@ -80,13 +93,13 @@ def case_evidence(
         *CASE, "trans_id", F.lit("follower").alias("role")
     )
 
-    roles = reduce(DataFrame.unionByName, [hit, same_hour, anchor, follower]).distinct()
+    roles = stored(reduce(DataFrame.unionByName, [hit, same_hour, anchor, follower]).distinct(), "case-roles")
     dates = _rule_dates(latest, identities)
     of_hit = (
         (F.col("role") == "hit") & (F.col("trans_id") == F.col("of_hit"))
         & (F.col("event_type") == F.col("of_type")) & F.col("passport").eqNullSafe(F.col("of_passport"))
     )
     cities = city_set.select(F.col("terminal_id").alias("terminal"), "cities")
-    return roles.join(fact, "trans_id").join(cities, "terminal", "left").join(dates, of_hit, "left").select(
+    return roles.join(_with_ids_of(roles, fact), "trans_id").join(cities, "terminal", "left").join(dates, of_hit, "left").select(
         *CASE, "trans_id", "role", "trans_date", "card_num", "amt", "oper_result", "terminal", "cities", "rule_date"
     )
